@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from railyard.operators import alert_history as ah
+from railyard.operators import delays as dl
 from railyard.operators import realtime as rt
 from railyard.sources.gtfs import cleaned
 from railyard.sources.polls import ALERT_POLLS, TRIP_POLLS, feed_timezone, read_polls
@@ -101,3 +103,59 @@ def realtime_vs_schedule(spark: SparkSession, root: str) -> DataFrame:
     return rt.realtime_vs_schedule(
         rt.stop_updates(trip_polls(spark, root)), schedule, feed_timezone(spark, root)
     )
+
+
+# ------------------------------------------------------------ delay reports
+
+def _routes(spark: SparkSession, root: str) -> DataFrame:
+    return dl.trip_routes(cleaned(spark, root, "trips"))
+
+
+def route_delay_summary(spark: SparkSession, root: str) -> DataFrame:
+    return dl.route_delay_summary(final_stop_updates(spark, root), _routes(spark, root))
+
+
+def approx_delay_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return dl.approx_delay_quantiles(rt.stop_updates(trip_polls(spark, root)), _routes(spark, root))
+
+
+def station_hour_punctuality(spark: SparkSession, root: str) -> DataFrame:
+    return dl.station_hour_punctuality(final_stop_updates(spark, root), feed_timezone(spark, root))
+
+
+def stop_skip_rate(spark: SparkSession, root: str) -> DataFrame:
+    return dl.stop_skip_rate(final_stop_updates(spark, root), _routes(spark, root))
+
+
+def delay_histogram(spark: SparkSession, root: str) -> DataFrame:
+    return dl.delay_histogram(rt.stop_updates(trip_polls(spark, root)))
+
+
+def delay_outliers(spark: SparkSession, root: str) -> DataFrame:
+    return dl.delay_outliers(final_stop_updates(spark, root))
+
+
+def trip_delay_progression(spark: SparkSession, root: str) -> DataFrame:
+    return dl.trip_delay_progression(final_stop_updates(spark, root))
+
+
+# ------------------------------------------------------------ alert reports
+
+# 2025-03-20T08:00:00Z, the instant the active-alert listing looks at by default.
+ACTIVE_AT_EPOCH = 1742457600
+
+
+def alerts_active_at(spark: SparkSession, root: str) -> DataFrame:
+    return ah.alerts_active_at(alert_polls(spark, root), ACTIVE_AT_EPOCH)
+
+
+def alerts_by_route(spark: SparkSession, root: str) -> DataFrame:
+    return ah.alerts_by_route(alert_polls(spark, root))
+
+
+def alert_lifecycle(spark: SparkSession, root: str) -> DataFrame:
+    return ah.alert_lifecycle(alert_polls(spark, root))
+
+
+def alert_cause_effect_summary(spark: SparkSession, root: str) -> DataFrame:
+    return ah.alert_cause_effect_summary(alert_polls(spark, root))

@@ -31,7 +31,13 @@ def _norm(v):
 
 
 def _key(row):
-    return tuple((x is None, str(type(x)), x if x is not None else 0) for x in row)
+    out = []
+    for x in row:
+        if isinstance(x, tuple):
+            out.append((False, "tuple", _key(x)))
+        else:
+            out.append((x is None, str(type(x)), x if x is not None else 0))
+    return tuple(out)
 
 
 def normalise(rows) -> list[tuple]:

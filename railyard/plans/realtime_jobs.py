@@ -7,11 +7,16 @@ DataFrame computed straight from the landed polls.
 
 from __future__ import annotations
 
+import os
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from railyard.operators import alert_history as ah
 from railyard.operators import delays as dl
 from railyard.operators import realtime as rt
+from railyard.session import checkpoint_root
+from railyard.sources import history
 from railyard.sources.gtfs import cleaned
 from railyard.sources.polls import ALERT_POLLS, TRIP_POLLS, feed_timezone, read_polls
 
@@ -159,3 +164,24 @@ def alert_lifecycle(spark: SparkSession, root: str) -> DataFrame:
 
 def alert_cause_effect_summary(spark: SparkSession, root: str) -> DataFrame:
     return ah.alert_cause_effect_summary(alert_polls(spark, root))
+
+
+# ------------------------------------------------------- history ingest
+
+def history_store(spark: SparkSession) -> str:
+    """A fresh history store folder under the session's shared checkpoint folder."""
+    return os.path.join(checkpoint_root(spark), f"history-{uuid.uuid4().hex}")
+
+
+def trip_update_history_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Store the landed trip-update polls and return the stored stop-update history."""
+    store = history_store(spark)
+    history.append_trip_polls(read_polls(spark, root, TRIP_POLLS), store)
+    return history.read_stop_updates(spark, store)
+
+
+def alert_history_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Store the landed alert polls and return the stored alert history."""
+    store = history_store(spark)
+    history.append_alert_polls(read_polls(spark, root, ALERT_POLLS), store)
+    return history.read_alerts(spark, store)

@@ -7,6 +7,7 @@ DataFrame computed straight from the landed polls.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import uuid
 
@@ -14,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from railyard.operators import alert_history as ah
 from railyard.operators import delays as dl
+from railyard.operators import learning as ml
 from railyard.operators import realtime as rt
 from railyard.session import checkpoint_root
 from railyard.sources import history
@@ -185,3 +187,18 @@ def alert_history_ingest(spark: SparkSession, root: str) -> DataFrame:
     store = history_store(spark)
     history.append_alert_polls(read_polls(spark, root, ALERT_POLLS), store)
     return history.read_alerts(spark, store)
+
+
+# --------------------------------------------------------- learned models
+
+# Polls fetched before these instants train the models; later ones are predicted.
+DELAY_TRAIN_CUTOFF = dt.datetime(2025, 3, 24, tzinfo=dt.timezone.utc)
+ALERT_TRAIN_CUTOFF = dt.datetime(2025, 3, 20, tzinfo=dt.timezone.utc)
+
+
+def delay_prediction(spark: SparkSession, root: str) -> DataFrame:
+    return ml.delay_prediction(stop_updates_wide(spark, root), _routes(spark, root), DELAY_TRAIN_CUTOFF)
+
+
+def alert_effect_classifier(spark: SparkSession, root: str) -> DataFrame:
+    return ml.alert_effect_classifier(rt.alerts_wide(alert_polls(spark, root)), ALERT_TRAIN_CUTOFF)

@@ -48,7 +48,8 @@ def cleaned(spark: SparkSession, root: str, name: str, distinct: bool = True) ->
 
 
 def read_csv_table(
-    spark: SparkSession, path: str, name: str, multi_line: bool = True
+    spark: SparkSession, path: str, name: str, multi_line: bool = True,
+    keep: tuple[str, ...] = (),
 ) -> tuple[DataFrame, list[str]]:
     """Read one GTFS CSV file by header name.
 
@@ -57,7 +58,9 @@ def read_csv_table(
     quoted value is doubled) and an optional byte-order mark.  ``multi_line``
     keeps quoted line breaks inside one cell; it makes each file one input
     split, so turn it off for very large files known to hold no line breaks.
-    A missing file gives an empty typed table and all columns absent.
+    ``keep`` names extra columns to carry along (for example a line number
+    added upstream).  A missing file gives an empty table and all columns
+    absent.
     """
     spec = TABLES[name]
     if not _exists(spark, path):
@@ -76,7 +79,20 @@ def read_csv_table(
     )
     renamed = raw.toDF(*[c.lstrip("\ufeff") for c in raw.columns])
     absent = [c for c in spec.columns if c not in set(renamed.columns)]
-    return conform_columns(renamed, spec), absent
+    conformed = conform_columns(renamed, spec)
+    if keep:
+        extras = [F.col(f"`{c}`") for c in keep if c in renamed.columns]
+        conformed = renamed.select(
+            *[c for c in conformed.columns if c in renamed.columns], *extras
+        ).transform(lambda df: _with_absent(df, spec, absent))
+    return conformed, absent
+
+
+def _with_absent(df: DataFrame, spec: TableSpec, absent: list[str]) -> DataFrame:
+    for c in absent:
+        df = df.withColumn(c, F.lit(None).cast("string"))
+    extras = [c for c in df.columns if c not in spec.columns]
+    return df.select(*spec.columns, *extras)
 
 
 def read_csv_feed(

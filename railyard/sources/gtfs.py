@@ -29,6 +29,20 @@ def conform_columns(df: DataFrame, spec: TableSpec) -> DataFrame:
     return df.select(*cols)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over the cluster when it yields fewer splits than there are cores.
+
+    A table stored as one small file (or one Parquet row group) is read by a
+    single task, which then also does all the cleaning or JSON parsing.  Large
+    inputs already have many splits and are returned unchanged, so this adds
+    no shuffle at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one raw timetable table stored as ``<root>/<name>.parquet``.
 
@@ -38,7 +52,7 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     path = os.path.join(root, f"{name}.parquet")
     if not _exists(spark, path):
         return spark.createDataFrame([], spec.string_schema)
-    return conform_columns(spark.read.parquet(path), spec)
+    return spread(conform_columns(spark.read.parquet(path), spec))
 
 
 def cleaned(spark: SparkSession, root: str, name: str, distinct: bool = True) -> DataFrame:

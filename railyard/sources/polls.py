@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railyard.schemas import POLL_SCHEMA
-from railyard.sources.gtfs import cleaned
+from railyard.sources.gtfs import cleaned, spread
 
 TRIP_POLLS = "trip_update_polls"
 ALERT_POLLS = "alert_polls"
@@ -17,7 +17,9 @@ ALERT_POLLS = "alert_polls"
 def read_polls(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Landed polls stored as ``<root>/<name>.parquet`` with the declared poll columns."""
     df = spark.read.parquet(os.path.join(root, f"{name}.parquet"))
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in POLL_SCHEMA.fields])
+    return spread(
+        df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in POLL_SCHEMA.fields])
+    )
 
 
 def feed_timezone(spark: SparkSession, root: str) -> str:

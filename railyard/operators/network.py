@@ -13,7 +13,8 @@ round, so lineage stays short and a lost executor recomputes one round only.
   visited set.
 * ``earliest_arrival``: round-based relaxation over trips (each round allows
   one more boarding), exact for free transfers within a station.
-* ``pagerank``: power iteration with dangling-mass redistribution.
+* ``pagerank``: power iteration with dangling-mass redistribution, several
+  steps per round through a repeatedly squared transition list.
 """
 
 from __future__ import annotations
@@ -144,7 +145,8 @@ def connections(calls: DataFrame, stops: DataFrame) -> DataFrame:
     ``calls`` is ``schedule.ordered_calls`` restricted to the trips running
     on the day.  A run exists when the call's departure and the next call's
     arrival are readable; a missing run breaks the trip into separate chains
-    because a journey cannot ride through it.
+    because a journey cannot ride through it.  A stop missing from ``stops``
+    stands for itself as a station.
     """
     stations = station_of(stops)
     ok = (
@@ -157,8 +159,10 @@ def connections(calls: DataFrame, stops: DataFrame) -> DataFrame:
     ).where(ok)
     src = stations.select("stop_id", F.col("station_id").alias("from_station"))
     dst = stations.select(F.col("stop_id").alias("next_stop_id"), F.col("station_id").alias("to_station"))
-    return chained.join(src, "stop_id").join(dst, "next_stop_id").select(
-        "trip_id", "chain", "seq", "from_station", "dep_s", "to_station",
+    return chained.join(src, "stop_id", "left").join(dst, "next_stop_id", "left").select(
+        "trip_id", "chain", "seq",
+        F.coalesce("from_station", "stop_id").alias("from_station"), "dep_s",
+        F.coalesce("to_station", "next_stop_id").alias("to_station"),
         F.col("next_arr_s").alias("arr_s"),
     )
 
@@ -204,49 +208,80 @@ def earliest_arrival(
 
 # ------------------------------------------------------------- pagerank
 
+def _compose(a: DataFrame, b: DataFrame) -> DataFrame:
+    """Two-step transitions: (src -> mid with p) then (mid -> dst with q), summed per (src, dst)."""
+    return (
+        a.select("src", F.col("dst").alias("_mid"), F.col("p").alias("_a"))
+        .join(b.select(F.col("src").alias("_mid"), "dst", F.col("p").alias("_b")), "_mid")
+        .groupBy("src", "dst")
+        .agg(F.sum(F.col("_a") * F.col("_b")).alias("p"))
+    )
+
+
+def _compose_work(step: DataFrame) -> int:
+    """Rows the join of ``_compose(step, step)`` produces: sum of in-degree times out-degree."""
+    ins = step.groupBy(F.col("dst").alias("_mid")).agg(F.count(F.lit(1)).alias("_i"))
+    outs = step.groupBy(F.col("src").alias("_mid")).agg(F.count(F.lit(1)).alias("_o"))
+    work = ins.join(outs, "_mid").agg(F.sum(F.col("_i") * F.col("_o"))).first()[0]
+    return int(work or 0)
+
+
+def _affine(step: DataFrame, x: DataFrame, b: DataFrame) -> DataFrame:
+    """``b + step' x`` over the nodes of ``b``."""
+    flow = (
+        step.join(x.select(F.col("v").alias("src"), F.col("r").alias("_x")), "src")
+        .groupBy(F.col("dst").alias("v"))
+        .agg(F.sum(F.col("_x") * F.col("p")).alias("_in"))
+    )
+    return b.join(flow, "v", "left").select("v", (F.col("r") + F.coalesce("_in", F.lit(0.0))).alias("r"))
+
+
 def pagerank(
-    edges: DataFrame, damping: float = 0.85, tol: float = 1e-11, max_iter: int = 1000,
-    check_every: int = 10,
+    edges: DataFrame, damping: float = 0.85, tol: float = 1e-12, max_rounds: int = 500,
+    max_steps: int = 64, max_work: int = 1_000_000, check_every: int = 4,
 ) -> DataFrame:
     """Weighted PageRank over (src, dst, runs) with dangling mass spread evenly.
 
     With dangling mass spread like the teleport term, the PageRank vector is
-    proportional to the fixed point of ``x = (1 - d) / N + d * P'x`` where
-    dangling rows of ``P`` are zero.  That iteration needs no global sum per
-    round; the result is normalised to sum 1 once at the end.  Iterates until
-    the L1 change over ``check_every`` rounds is below ``tol``.
+    proportional to the fixed point of ``x = c + A x`` with ``c = (1 - d) / N``
+    and ``A = d P'`` (dangling rows of ``P`` zero), normalised to sum 1 at the
+    end.  To need fewer Spark rounds, the sparse transition list is squared
+    (``A^2, A^4, ...`` up to ``max_steps`` steps) while the join a squaring
+    needs, predicted from node degrees before it runs, stays within
+    ``max_work`` rows; each round then applies ``m`` power steps at once:
+    ``x <- b_m + A^m x`` with ``b_m = sum_{j<m} A^j c``.  Rounds stop when
+    the L1 change falls below ``tol``.
     """
     checkpoint_root(edges.sparkSession)
     links = edges.select("src", "dst", F.col("runs").cast("double").alias("w"))
     out_w = links.groupBy("src").agg(F.sum("w").alias("_out"))
-    share = _cut(links.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("_out")).alias("p")))
+    step = _cut(links.join(out_w, "src").select(
+        "src", "dst", (F.lit(damping) * F.col("w") / F.col("_out")).alias("p")))
     nodes = _cut(
-        share.select(F.col("src").alias("v")).unionByName(share.select(F.col("dst").alias("v")))
+        step.select(F.col("src").alias("v")).unionByName(step.select(F.col("dst").alias("v")))
         .distinct()
     )
     n = nodes.count()
-    teleport = (1.0 - damping) / n
-    ranks = _cut(nodes.withColumn("r", F.lit(1.0 / n)))
-    done = 0
-    while done < max_iter:
-        previous = ranks
+    b = _cut(nodes.withColumn("r", F.lit((1.0 - damping) / n)))
+    m = 1
+    while m < max_steps:
+        if _compose_work(step) > max_work:
+            break
+        squared = _cut(_compose(step, step))
+        b = _cut(_affine(step, b, b))
+        step, m = squared, m * 2
+    x = b
+    rounds = 0
+    while rounds < max_rounds:
+        previous = x
         for _ in range(check_every):
-            inflow = (
-                share.join(_small(ranks.select(F.col("v").alias("src"), "r"), n), "src")
-                .groupBy(F.col("dst").alias("v"))
-                .agg(F.sum(F.col("r") * F.col("p")).alias("_in"))
-            )
-            ranks = nodes.join(_small(inflow, n), "v", "left").select(
-                "v", (F.lit(teleport) + F.lit(damping) * F.coalesce("_in", F.lit(0.0))).alias("r")
-            )
-        ranks = _cut(ranks)
-        done += check_every
-        delta = (
-            ranks.join(previous.select("v", F.col("r").alias("_prev")), "v")
-            .agg(F.sum(F.abs(F.col("r") - F.col("_prev"))))
-            .first()[0]
-        )
+            x = _affine(step, x, b)
+        x = _cut(x)
+        rounds += check_every
+        delta = x.join(previous.withColumnRenamed("r", "_prev"), "v").agg(
+            F.sum(F.abs(F.col("r") - F.col("_prev")))
+        ).first()[0]
         if delta is not None and delta < tol:
             break
-    total = ranks.select(F.sum("r")).scalar()
-    return ranks.select(F.col("v").alias("station_id"), (F.col("r") / total).alias("score"))
+    total = x.select(F.sum("r")).scalar()
+    return x.select(F.col("v").alias("station_id"), (F.col("r") / total).alias("score"))

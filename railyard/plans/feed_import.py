@@ -48,32 +48,43 @@ def typed(cleaned_distinct: DataFrame, name: str) -> DataFrame:
     ])
 
 
-def _table_metrics(raw: DataFrame, name: str) -> tuple[DataFrame, dict]:
-    """(typed distinct rows, metrics) for a table; each metric is one small aggregate."""
+def _distinct_rows(raw: DataFrame) -> DataFrame:
+    return clean_frame(raw).distinct().persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def _report_row(
+    name: str, raw: DataFrame, distinct: DataFrame, typed_tables: Mapping[str, DataFrame]
+) -> DataFrame:
+    """One report row; every figure is a scalar subquery, so Spark runs them concurrently."""
     spec = TABLES[name]
-    distinct = clean_frame(raw).distinct().persist(StorageLevel.MEMORY_AND_DISK)
-    typed_rows = typed(distinct, name)
     bad = [
         F.when(F.col(c).isNotNull() & to_typed(c, k).isNull(), 1).otherwise(0)
         for c, k in spec.declared.items()
     ]
     missing = [F.col(c).isNull() for c in spec.required]
-    metrics = distinct.agg(
-        F.count(F.lit(1)).alias("rows_distinct"),
-        (F.count_if(reduce(lambda a, b: a | b, missing)) if missing else F.lit(0)).alias(
-            "null_violations"
-        ),
-        (F.sum(reduce(lambda a, b: a + b, bad)) if bad else F.lit(0)).alias("bad_values"),
-    )
-    out = metrics.first().asDict()
-    out["rows_read"] = raw.count()
-    out["key_violations"] = 0
+
+    def scalar(df: DataFrame, expr):
+        return F.coalesce(df.select(expr).scalar(), F.lit(0)).cast("bigint")
+
+    count_all = F.count(F.lit(1))
     if spec.key:
-        keyed = typed_rows.where(reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in spec.key]))
-        per_key = keyed.groupBy(*spec.key).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
-        out["key_violations"] = per_key.count()
-    out["_persisted"] = distinct
-    return typed_rows, out
+        rows = typed_tables[name]
+        keyed = rows.where(reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in spec.key]))
+        per_key = keyed.groupBy(*spec.key).agg(count_all.alias("_n")).where("_n > 1")
+        key_violations = scalar(per_key, count_all)
+    else:
+        key_violations = F.lit(0).cast("bigint")
+    return raw.sparkSession.range(1).select(
+        F.lit(name).alias("table_name"),
+        scalar(raw, count_all).alias("rows_read"),
+        scalar(distinct, count_all).alias("rows_distinct"),
+        (scalar(distinct, F.count_if(reduce(lambda a, b: a | b, missing))) if missing
+         else F.lit(0).cast("bigint")).alias("null_violations"),
+        key_violations.alias("key_violations"),
+        (scalar(distinct, F.sum(reduce(lambda a, b: a + b, bad))) if bad
+         else F.lit(0).cast("bigint")).alias("bad_values"),
+        scalar(orphan_rows(typed_tables, name), count_all).alias("orphans"),
+    )
 
 
 def orphan_rows(typed_tables: Mapping[str, DataFrame], child: str) -> DataFrame:
@@ -101,31 +112,28 @@ def import_feed(raw_tables: Mapping[str, DataFrame], out_root: str) -> DataFrame
     Returns the per-table report.
     """
     spark = next(iter(raw_tables.values())).sparkSession
-    typed_tables: dict[str, DataFrame] = {}
-    persisted: list[DataFrame] = []
-    reports = []
+    raws, distincts, typed_tables = {}, {}, {}
     for name in FEED_TABLES:
-        spec = TABLES[name]
         raw = raw_tables.get(name)
-        if raw is None:
-            raw = spark.createDataFrame([], spec.string_schema)
-        rows, m = _table_metrics(raw, name)
-        typed_tables[name] = rows
-        persisted.append(m["_persisted"])
-        reports.append([name, m["rows_read"], m["rows_distinct"], m["null_violations"],
-                        m["key_violations"], m["bad_values"] or 0])
+        raws[name] = raw if raw is not None else spark.createDataFrame([], TABLES[name].string_schema)
+        distincts[name] = _distinct_rows(raws[name])
+        typed_tables[name] = typed(distincts[name], name)
     try:
-        for report in reports:
-            name = report[0]
-            orphans = orphan_rows(typed_tables, name).count()
-            written = report[3] == 0 and report[4] == 0
+        rows = [_report_row(n, raws[n], distincts[n], typed_tables) for n in FEED_TABLES]
+        report = reduce(lambda a, b: a.unionByName(b), rows).collect()
+        out = []
+        for r in report:
+            written = r.null_violations == 0 and r.key_violations == 0
             if written:
-                typed_tables[name].write.mode("errorifexists").parquet(os.path.join(out_root, name))
-            report.extend([written, orphans])
+                typed_tables[r.table_name].write.mode("errorifexists").parquet(
+                    os.path.join(out_root, r.table_name)
+                )
+            out.append((r.table_name, r.rows_read, r.rows_distinct, r.null_violations,
+                        r.key_violations, r.bad_values, written, r.orphans))
     finally:
-        for frame in persisted:
+        for frame in distincts.values():
             frame.unpersist()
-    return spark.createDataFrame([tuple(r) for r in reports], REPORT_SCHEMA)
+    return spark.createDataFrame(out, REPORT_SCHEMA)
 
 
 def read_imported(spark: SparkSession, out_root: str, name: str) -> DataFrame:

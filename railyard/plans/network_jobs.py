@@ -22,13 +22,13 @@ JOURNEY_START = "08:00:00"
 
 def station_components(spark: SparkSession, root: str) -> DataFrame:
     return nw.station_components(
-        cleaned(spark, root, "stop_times"), cleaned(spark, root, "stops"),
+        cleaned(spark, root, "stop_times", cluster_by="trip_id"), cleaned(spark, root, "stops"),
         cleaned(spark, root, "transfers"),
     )
 
 
 def _run_edges(spark: SparkSession, root: str) -> DataFrame:
-    return nw.run_edges(cleaned(spark, root, "stop_times"), cleaned(spark, root, "stops"))
+    return nw.run_edges(cleaned(spark, root, "stop_times", cluster_by="trip_id"), cleaned(spark, root, "stops"))
 
 
 def min_hops_from_hub(spark: SparkSession, root: str) -> DataFrame:
@@ -41,7 +41,7 @@ def earliest_arrival(spark: SparkSession, root: str) -> DataFrame:
     running = service_dates(cleaned(spark, root, "calendar"), cleaned(spark, root, "calendar_dates"))
     services = running.where(F.col("service_date") == F.lit(JOURNEY_DATE)).select("service_id")
     trips = cleaned(spark, root, "trips").join(services, "service_id", "left_semi").select("trip_id")
-    calls = ordered_calls(cleaned(spark, root, "stop_times").join(trips, "trip_id", "left_semi"))
+    calls = ordered_calls(cleaned(spark, root, "stop_times", cluster_by="trip_id").join(trips, "trip_id", "left_semi"))
     start_s = spark.range(1).select(service_seconds(F.lit(JOURNEY_START))).first()[0]
     return nw.earliest_arrival(nw.connections(calls, stops), nw.hub_station(stops, HUB_NAME), start_s)
 

@@ -106,7 +106,7 @@ def realtime_match_rate(spark: SparkSession, root: str) -> DataFrame:
 
 
 def realtime_vs_schedule(spark: SparkSession, root: str) -> DataFrame:
-    schedule = rt.scheduled_departures(cleaned(spark, root, "stop_times"))
+    schedule = rt.scheduled_departures(cleaned(spark, root, "stop_times", cluster_by="trip_id"))
     return rt.realtime_vs_schedule(
         rt.stop_updates(trip_polls(spark, root)), schedule, feed_timezone(spark, root)
     )

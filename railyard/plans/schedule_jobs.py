@@ -18,18 +18,18 @@ def service_dates(spark: SparkSession, root: str) -> DataFrame:
 
 def dated_departures_per_hour(spark: SparkSession, root: str) -> DataFrame:
     return sc.dated_departures_per_hour(
-        cleaned(spark, root, "stop_times"), cleaned(spark, root, "trips"), _running(spark, root)
+        cleaned(spark, root, "stop_times", cluster_by="trip_id"), cleaned(spark, root, "trips"), _running(spark, root)
     )
 
 
 def daily_trip_counts(spark: SparkSession, root: str) -> DataFrame:
     return sc.daily_trip_counts(
-        cleaned(spark, root, "stop_times"), cleaned(spark, root, "trips"), _running(spark, root)
+        cleaned(spark, root, "stop_times", cluster_by="trip_id"), cleaned(spark, root, "trips"), _running(spark, root)
     )
 
 
 def station_rollup_calls(spark: SparkSession, root: str) -> DataFrame:
-    return sc.station_rollup_calls(cleaned(spark, root, "stop_times"), cleaned(spark, root, "stops"))
+    return sc.station_rollup_calls(cleaned(spark, root, "stop_times", cluster_by="trip_id"), cleaned(spark, root, "stops"))
 
 
 def station_hourly_departures(spark: SparkSession, root: str) -> DataFrame:
@@ -43,15 +43,15 @@ def translated_stop_names(spark: SparkSession, root: str) -> DataFrame:
 
 
 def route_stop_patterns(spark: SparkSession, root: str) -> DataFrame:
-    return sc.route_stop_patterns(cleaned(spark, root, "trips"), cleaned(spark, root, "stop_times"))
+    return sc.route_stop_patterns(cleaned(spark, root, "trips"), cleaned(spark, root, "stop_times", cluster_by="trip_id"))
 
 
 def trip_summary(spark: SparkSession, root: str) -> DataFrame:
-    return sc.trip_summary(cleaned(spark, root, "stop_times"))
+    return sc.trip_summary(cleaned(spark, root, "stop_times", cluster_by="trip_id"))
 
 
 def segment_run_times(spark: SparkSession, root: str) -> DataFrame:
-    return sc.segment_run_times(cleaned(spark, root, "stop_times"))
+    return sc.segment_run_times(cleaned(spark, root, "stop_times", cluster_by="trip_id"))
 
 
 def platform_dwell(spark: SparkSession, root: str) -> DataFrame:
@@ -59,8 +59,8 @@ def platform_dwell(spark: SparkSession, root: str) -> DataFrame:
 
 
 def route_headways(spark: SparkSession, root: str) -> DataFrame:
-    return sc.route_headways(cleaned(spark, root, "stop_times"), cleaned(spark, root, "trips"))
+    return sc.route_headways(cleaned(spark, root, "stop_times", cluster_by="trip_id"), cleaned(spark, root, "trips"))
 
 
 def stop_activity(spark: SparkSession, root: str) -> DataFrame:
-    return sc.stop_activity(cleaned(spark, root, "stop_times"), cleaned(spark, root, "trips"))
+    return sc.stop_activity(cleaned(spark, root, "stop_times", cluster_by="trip_id"), cleaned(spark, root, "trips"))

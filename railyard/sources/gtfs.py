@@ -33,9 +33,10 @@ def spread(df: DataFrame) -> DataFrame:
     """Spread a scan over the cluster when it yields fewer splits than there are cores.
 
     A table stored as one small file (or one Parquet row group) is read by a
-    single task, which then also does all the cleaning or JSON parsing.  Large
-    inputs already have many splits and are returned unchanged, so this adds
-    no shuffle at scale.
+    single task, which then also does all the per-row work.  Readers of inputs
+    with heavy per-row work (JSON poll bodies) use this; large inputs already
+    have many splits and are returned unchanged, so it adds no shuffle at
+    scale.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
@@ -52,12 +53,23 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     path = os.path.join(root, f"{name}.parquet")
     if not _exists(spark, path):
         return spark.createDataFrame([], spec.string_schema)
-    return spread(conform_columns(spark.read.parquet(path), spec))
+    return conform_columns(spark.read.parquet(path), spec)
 
 
-def cleaned(spark: SparkSession, root: str, name: str, distinct: bool = True) -> DataFrame:
-    """A timetable table with every cell cleaned and, by default, exact repeats removed."""
+def cleaned(
+    spark: SparkSession, root: str, name: str, distinct: bool = True,
+    cluster_by: str | None = None,
+) -> DataFrame:
+    """A timetable table with every cell cleaned and, by default, exact repeats removed.
+
+    ``cluster_by`` hash-partitions the rows on that column before removing
+    repeats.  The removal then needs no shuffle of its own (rows equal in all
+    columns share the key), and later windows, aggregations and joins on the
+    same key reuse the partitioning, so the table is shuffled once.
+    """
     df = clean_frame(read_table(spark, root, name))
+    if cluster_by:
+        df = df.repartition(cluster_by)
     return df.distinct() if distinct else df
 
 

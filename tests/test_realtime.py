@@ -173,3 +173,53 @@ def test_route_quantiles_are_exact_ranks(spark, folder):
 def test_empty_poll_table(spark):
     empty = spark.createDataFrame([], POLL_SCHEMA)
     assert rt.stop_updates(rt.valid(rt.parse_trip_polls(empty))).count() == 0
+
+
+def test_local_hour_ignores_session_time_zone(spark, folder):
+    before = rows(jobs.station_hour_punctuality(spark, folder))
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        after = rows(jobs.station_hour_punctuality(spark, folder))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert before == after
+
+
+def test_schedule_deviation_matches_brute_force(spark, folder):
+    import datetime as dt
+    import re
+    import zoneinfo
+
+    import pyarrow.parquet as pq
+
+    zone = zoneinfo.ZoneInfo("Europe/Brussels")
+    ws = "".join(c for c in map(chr, range(0x3001)) if c.isspace())
+
+    def clean(v):
+        v = v.strip(ws) if v is not None else None
+        return v or None
+
+    rows_ = {tuple(clean(v) for v in r.values())
+             for r in pq.read_table(os.path.join(folder, "stop_times.parquet")).to_pylist()}
+    deps = {}
+    for trip, _, dep, _, seq, *_ in rows_:
+        if seq is not None and re.fullmatch(r"[+-]?[0-9]+", seq) and abs(int(seq)) < 2**31:
+            deps.setdefault((trip, int(seq)), set()).add(dep)
+
+    def secs(t):
+        m = re.fullmatch(r"([0-9]+):([0-9]{2}):([0-9]{2})", t or "")
+        return int(m[1]) * 3600 + int(m[2]) * 60 + int(m[3]) if m else None
+
+    want = []
+    for u in ref.stop_updates(folder):
+        values = deps.get((u[1], u[5]), set())
+        sched = next(iter(values)) if len(values) == 1 else None
+        epoch = None
+        if sched is not None and u[3] and re.fullmatch(r"[0-9]{8}", u[3]) and secs(sched) is not None:
+            day = dt.datetime.strptime(u[3], "%Y%m%d")
+            noon = dt.datetime(day.year, day.month, day.day, 12, tzinfo=zone)
+            epoch = int(noon.timestamp()) - 43200 + secs(sched)
+        dev = u[9] - epoch if u[9] is not None and epoch is not None else None
+        want.append((u[0], u[1], u[3], u[5], sched, epoch, u[9], dev))
+    assert rows(jobs.realtime_vs_schedule(spark, folder)) == normalise(want)

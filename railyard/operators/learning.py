@@ -10,7 +10,8 @@ separate feature blocks so the short, telling header is not drowned by a long
 description).
 
 Both split by time: training rows come from polls fetched before a cutoff,
-and every later row is predicted.  Feature windows are per trip within one
+and every later row is predicted.  The feature table is checkpointed once, so
+the polls are parsed once for training and prediction.  Feature windows are per trip within one
 poll, a bounded group; model fitting is Spark ML's distributed training.
 """
 
@@ -52,7 +53,9 @@ def delay_prediction(
 ) -> DataFrame:
     """Predicted arrival delay of every update from polls fetched at or after ``cutoff``."""
     checkpoint_root(updates_wide.sparkSession)
-    rows = delay_features(updates_wide, routes_of_trips).where(F.col("arrival_delay").isNotNull())
+    rows = delay_features(updates_wide, routes_of_trips).where(
+        F.col("arrival_delay").isNotNull()
+    ).checkpoint(eager=True)
     train = rows.where(F.col("fetched_at") < _cut_ts(cutoff))
     overall = train.select(F.avg("arrival_delay")).scalar()
     route_mean = train.groupBy("route_id").agg(F.avg("arrival_delay").alias("route_mean"))
@@ -76,8 +79,8 @@ def delay_prediction(
     training = encode(train).withColumn("label", F.col("arrival_delay").cast("double"))
     model = Pipeline(stages=[
         assembler,
-        LinearRegression(featuresCol="features", labelCol="label", loss="huber", maxIter=100),
-    ]).fit(training.checkpoint(eager=True))
+        LinearRegression(featuresCol="features", labelCol="label", solver="normal", regParam=1e-6),
+    ]).fit(training)
     evaluated = encode(rows.where(F.col("fetched_at") >= _cut_ts(cutoff)))
     return model.transform(evaluated).select(
         "snapshot_id", "trip_id", "stop_id", "stop_sequence",
@@ -113,7 +116,9 @@ def first_alert_versions(alerts_wide: DataFrame) -> DataFrame:
 def alert_effect_classifier(alerts_wide: DataFrame, cutoff: dt.datetime) -> DataFrame:
     """Predicted effect code of every alert first seen at or after ``cutoff``."""
     checkpoint_root(alerts_wide.sparkSession)
-    versions = first_alert_versions(alerts_wide).withColumn("label", F.col("effect").cast("double"))
+    versions = first_alert_versions(alerts_wide).withColumn(
+        "label", F.col("effect").cast("double")
+    ).checkpoint(eager=True)
     train = versions.where(F.col("first_seen") < _cut_ts(cutoff))
     words = "[^\\p{L}\\p{N}]+"
     pipeline = Pipeline(stages=[
@@ -124,9 +129,9 @@ def alert_effect_classifier(alerts_wide: DataFrame, cutoff: dt.datetime) -> Data
         HashingTF(inputCol="d_words", outputCol="d_tf", numFeatures=1 << 12),
         VectorAssembler(inputCols=["h_tf", "d_tf"], outputCol="features"),
         LogisticRegression(featuresCol="features", labelCol="label", family="multinomial",
-                           maxIter=60, regParam=0.01),
+                           maxIter=25, regParam=0.01),
     ])
-    model = pipeline.fit(train.checkpoint(eager=True))
+    model = pipeline.fit(train)
     evaluated = versions.where(F.col("first_seen") >= _cut_ts(cutoff))
     return model.transform(evaluated).select(
         "alert_id",

@@ -56,20 +56,14 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return conform_columns(spark.read.parquet(path), spec)
 
 
-def cleaned(
-    spark: SparkSession, root: str, name: str, distinct: bool = True,
-    cluster_by: str | None = None,
-) -> DataFrame:
+def cleaned(spark: SparkSession, root: str, name: str, distinct: bool = True) -> DataFrame:
     """A timetable table with every cell cleaned and, by default, exact repeats removed.
 
-    ``cluster_by`` hash-partitions the rows on that column before removing
-    repeats.  The removal then needs no shuffle of its own (rows equal in all
-    columns share the key), and later windows, aggregations and joins on the
-    same key reuse the partitioning, so the table is shuffled once.
+    Repeats are removed by a hash aggregate whose map-side step collapses
+    copies before the shuffle, so even a group of identical rows holding a
+    large share of the table costs one row per task in the exchange.
     """
     df = clean_frame(read_table(spark, root, name))
-    if cluster_by:
-        df = df.repartition(cluster_by)
     return df.distinct() if distinct else df
 
 

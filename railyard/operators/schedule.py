@@ -185,19 +185,23 @@ def ordered_calls(stop_times: DataFrame) -> DataFrame:
     """Calls of trips whose integer stop sequences are all readable and distinct.
 
     Adds ``seq``, ``arr_s`` and ``dep_s`` (service seconds) and, from the next
-    call of the same trip, ``next_stop_id`` and ``next_arr_s``.
+    call of the same trip, ``next_stop_id`` and ``next_arr_s``.  Trips with a
+    repeated or unreadable sequence are found with two partial aggregates and
+    removed before the per-trip window, so a trip id carrying junk rows never
+    reaches a single sort.
     """
     calls = stop_times.select(
         "trip_id", "stop_id", "arrival_time", "departure_time",
         to_int("stop_sequence").alias("seq"),
     )
+    per_key = calls.groupBy("trip_id", "seq").agg(F.count(F.lit(1)).alias("_n"))
+    bad_trips = (
+        per_key.where((F.col("_n") > 1) | F.col("seq").isNull())
+        .select("trip_id")
+        .distinct()
+    )
+    kept = calls.join(bad_trips, calls["trip_id"].eqNullSafe(bad_trips["trip_id"]), "left_anti")
     by_seq = Window.partitionBy("trip_id").orderBy("seq")
-    whole = Window.partitionBy("trip_id")
-    flagged = calls.withColumn(
-        "_bad",
-        F.col("seq").isNull() | F.coalesce(F.lag("seq").over(by_seq) == F.col("seq"), F.lit(False)),
-    ).withColumn("_trip_bad", F.max("_bad").over(whole))
-    kept = flagged.where(~F.col("_trip_bad")).drop("_bad", "_trip_bad")
     return (
         kept.withColumn("arr_s", service_seconds("arrival_time"))
         .withColumn("dep_s", service_seconds("departure_time"))

@@ -130,6 +130,12 @@ def station_hour_punctuality(spark: SparkSession, root: str) -> DataFrame:
     return dl.station_hour_punctuality(final_stop_updates(spark, root), feed_timezone(spark, root))
 
 
+def route_hour_punctuality(spark: SparkSession, root: str) -> DataFrame:
+    return dl.route_hour_punctuality(
+        final_stop_updates(spark, root), _routes(spark, root), feed_timezone(spark, root)
+    )
+
+
 def stop_skip_rate(spark: SparkSession, root: str) -> DataFrame:
     return dl.stop_skip_rate(final_stop_updates(spark, root), _routes(spark, root))
 

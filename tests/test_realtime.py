@@ -223,3 +223,12 @@ def test_schedule_deviation_matches_brute_force(spark, folder):
         dev = u[9] - epoch if u[9] is not None and epoch is not None else None
         want.append((u[0], u[1], u[3], u[5], sched, epoch, u[9], dev))
     assert rows(jobs.realtime_vs_schedule(spark, folder)) == normalise(want)
+
+
+def test_route_hour_punctuality_totals(spark, folder):
+    got = jobs.route_hour_punctuality(spark, folder)
+    finals = jobs.final_stop_updates(spark, folder).where(
+        "arrival_time is not null and arrival_delay is not null")
+    routes = delays.trip_routes(jobs.cleaned(spark, folder, "trips"))
+    assert got.agg(F.sum("n_obs")).first()[0] == finals.join(routes, "trip_id").count()
+    assert got.where("on_time_share < 0 or on_time_share > 1").count() == 0

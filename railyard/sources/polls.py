@@ -41,3 +41,32 @@ def feed_timezone(spark: SparkSession, root: str) -> str:
     if len(zones) != 1:
         raise ValueError(f"expected one agency time zone, found {zones}")
     return zones[0]
+
+
+def _stamped(raw: DataFrame) -> DataFrame:
+    """Poll rows from whole-file text: identity and fetch time from the ``<epoch_millis>.json`` name."""
+    name = F.col("_metadata.file_name")
+    millis = F.regexp_extract(name, r"([0-9]+)\.json$", 1)
+    return raw.select(
+        F.when(millis != "", millis.try_cast("bigint")).alias("poll_id"),
+        F.col("_metadata.file_path").alias("file_name"),
+        F.timestamp_millis(F.when(millis != "", millis.try_cast("bigint"))).alias("fetched_at"),
+        F.col("_metadata.file_modification_time").alias("landed_at"),
+        F.col("value").alias("body"),
+    )
+
+
+def read_landed_documents(spark: SparkSession, folder: str, stream: bool = False) -> DataFrame:
+    """Landed poll documents, one JSON file per fetch named ``<epoch_millis>.json``.
+
+    Each file is read whole (``wholetext``), so a document spanning several
+    lines stays one poll.  The poll id and fetch time come from the file name
+    and the landing time from the file's modification time.  With
+    ``stream=True`` the folder is read as a file stream, oldest files first.
+    """
+    if stream:
+        # wholetext must be passed to text() itself; its default would override an option.
+        raw = spark.readStream.option("latestFirst", False).text(folder, wholetext=True)
+    else:
+        raw = spark.read.text(folder, wholetext=True)
+    return _stamped(raw)

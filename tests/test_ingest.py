@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from builders import frame
@@ -128,3 +129,46 @@ def test_csv_reader_by_header_name(spark, scratch_dir):
     assert "extra" not in df.columns and "platform_code" in absent
     missing, absent = read_csv_table(spark, os.path.join(scratch_dir, "none.txt"), "transfers")
     assert missing.count() == 0 and len(absent) == 6
+
+
+def test_landed_documents_read_whole_with_file_identity(spark, scratch_dir):
+    from railyard.sources.polls import read_landed_documents
+
+    folder = os.path.join(scratch_dir, "trip_updates")
+    os.makedirs(folder)
+    # Made-up landed documents: file names carry invented fetch instants in epoch milliseconds.
+    docs = {
+        "1741000000123.json": '{"entity": [\n {"tripUpdate": {"trip": {"tripId": "T1"},\n'
+                              '  "stopTimeUpdate": [{"stopId": "A"}]}}]}',
+        "1741000060456.json": "{}",
+    }
+    for name, body in docs.items():
+        with open(os.path.join(folder, name), "w", encoding="utf-8") as fh:
+            fh.write(body)
+    polls = read_landed_documents(spark, folder)
+    got = {r.poll_id: r for r in polls.collect()}
+    assert set(got) == {1741000000123, 1741000060456}
+    assert got[1741000000123].body == docs["1741000000123.json"]
+    assert got[1741000060456].fetched_at.timestamp() == pytest.approx(1741000060.456)
+    updates = rt.stop_updates(rt.valid(rt.parse_trip_polls(polls))).collect()
+    assert [(u.snapshot_id, u.trip_id, u.stop_id) for u in updates] == [(1741000000123, "T1", "A")]
+    stream = read_landed_documents(spark, folder, stream=True)
+    assert stream.isStreaming
+
+
+def test_landed_documents_stream_whole_files(spark, scratch_dir):
+    from railyard.sources.polls import read_landed_documents
+
+    folder = os.path.join(scratch_dir, "alerts")
+    os.makedirs(folder)
+    # Made-up two-line alert document.
+    with open(os.path.join(folder, "1741000000000.json"), "w", encoding="utf-8") as fh:
+        fh.write('{"header": {"timestamp": 1741000000},\n "entity": [{"id": "A1"}]}')
+    out = os.path.join(scratch_dir, "out")
+    q = (read_landed_documents(spark, folder, stream=True).writeStream.format("parquet")
+         .option("path", out).option("checkpointLocation", os.path.join(scratch_dir, "ck"))
+         .trigger(availableNow=True).start())
+    q.awaitTermination()
+    rows_ = spark.read.parquet(out).collect()
+    assert len(rows_) == 1 and rows_[0].poll_id == 1741000000000
+    assert rt.valid(rt.parse_alert_polls(spark.read.parquet(out))).count() == 1

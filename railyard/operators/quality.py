@@ -152,29 +152,28 @@ def _cells(name: str, df: DataFrame) -> DataFrame:
 
 
 def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Per table and column: total rows, filled cells, distinct values, smallest value."""
-    frames = []
-    for name, df in tables.items():
-        per_value = (
-            _cells(name, df)
-            .groupBy("table_name", "column_name", "value")
-            .agg(F.count(F.lit(1)).alias("_n"))
-        )
-        per_column = per_value.groupBy("table_name", "column_name").agg(
-            F.sum("_n").alias("total_rows"),
-            F.sum(F.when(F.col("value").isNotNull(), F.col("_n")).otherwise(0)).alias("filled"),
-            F.count("value").alias("distinct_values"),
-            F.min("value").alias("min_value"),
-        )
-        frames.append(per_column)
-    profile = _union(frames)
+    """Per table and column: total rows, filled cells, distinct values, smallest value.
+
+    All tables are unpivoted into one stream of (table, column, value) cells
+    and aggregated once: first per distinct value (map-side partial counts
+    collapse repeated values), then per column.
+    """
+    cells = _union([_cells(name, df) for name, df in tables.items()])
+    per_value = cells.groupBy("table_name", "column_name", "value").agg(
+        F.count(F.lit(1)).alias("_n")
+    )
+    profile = per_value.groupBy("table_name", "column_name").agg(
+        F.sum("_n").alias("total_rows"),
+        F.sum(F.when(F.col("value").isNotNull(), F.col("_n")).otherwise(0)).alias("filled"),
+        F.count("value").alias("distinct_values"),
+        F.min("value").alias("min_value"),
+    )
     # A table with no rows still lists its columns, with zero counts.
-    declared = _union([
-        df.sparkSession.createDataFrame(
-            [(name, c) for c in df.columns], "table_name string, column_name string"
-        )
-        for name, df in tables.items()
-    ])
+    spark = next(iter(tables.values())).sparkSession
+    declared = spark.createDataFrame(
+        [(name, c) for name, df in tables.items() for c in df.columns],
+        "table_name string, column_name string",
+    )
     return declared.join(profile, ["table_name", "column_name"], "left").select(
         "table_name",
         "column_name",

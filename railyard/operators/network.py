@@ -93,13 +93,17 @@ def station_components(
     )
     nodes = called.unionByName(transferred).distinct()
     labels = _cut(nodes.select(F.col("station_id").alias("v"), F.col("station_id").alias("label")))
+    n = labels.count()
     for _ in range(max_rounds):
-        offered = edges.join(labels.withColumnRenamed("v", "src"), "src").select(
+        offered = edges.join(_small(labels.withColumnRenamed("v", "src"), n), "src").select(
             F.col("dst").alias("v"), "label"
         )
-        propagated = labels.unionByName(offered).groupBy("v").agg(F.min("label").alias("label"))
+        propagated = _cut(
+            labels.unionByName(offered).groupBy("v").agg(F.min("label").alias("label"))
+        )
         jumped = propagated.join(
-            propagated.select(F.col("v").alias("label"), F.col("label").alias("_up")), "label", "left"
+            _small(propagated.select(F.col("v").alias("label"), F.col("label").alias("_up")), n),
+            "label", "left",
         ).select("v", F.least("label", F.coalesce("_up", "label")).alias("label"))
         jumped = _cut(jumped)
         changed = jumped.join(labels.withColumnRenamed("label", "_old"), "v").where(
@@ -226,10 +230,10 @@ def _compose_work(step: DataFrame) -> int:
     return int(work or 0)
 
 
-def _affine(step: DataFrame, x: DataFrame, b: DataFrame) -> DataFrame:
-    """``b + step' x`` over the nodes of ``b``."""
+def _affine(step: DataFrame, x: DataFrame, b: DataFrame, n: int) -> DataFrame:
+    """``b + step' x`` over the ``n`` nodes of ``b``."""
     flow = (
-        step.join(x.select(F.col("v").alias("src"), F.col("r").alias("_x")), "src")
+        step.join(_small(x.select(F.col("v").alias("src"), F.col("r").alias("_x")), n), "src")
         .groupBy(F.col("dst").alias("v"))
         .agg(F.sum(F.col("_x") * F.col("p")).alias("_in"))
     )
@@ -268,14 +272,14 @@ def pagerank(
         if _compose_work(step) > max_work:
             break
         squared = _cut(_compose(step, step))
-        b = _cut(_affine(step, b, b))
+        b = _cut(_affine(step, b, b, n))
         step, m = squared, m * 2
     x = b
     rounds = 0
     while rounds < max_rounds:
         previous = x
         for _ in range(check_every):
-            x = _affine(step, x, b)
+            x = _affine(step, x, b, n)
         x = _cut(x)
         rounds += check_every
         delta = x.join(previous.withColumnRenamed("r", "_prev"), "v").agg(

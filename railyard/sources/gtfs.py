@@ -33,9 +33,9 @@ def spread(df: DataFrame) -> DataFrame:
     """Spread a scan over the cluster when it yields fewer splits than there are cores.
 
     A table stored as one small file (or one Parquet row group) is read by a
-    single task, which then also does all the per-row work.  Readers of inputs
-    with heavy per-row work (JSON poll bodies) use this; large inputs already
-    have many splits and are returned unchanged, so it adds no shuffle at
+    single task, which then also does all the per-row work of the first stage
+    (cleaning, parsing, the map side of de-duplication).  Large inputs already
+    have many splits and are returned unchanged, so this adds no shuffle at
     scale.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
@@ -53,7 +53,7 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     path = os.path.join(root, f"{name}.parquet")
     if not _exists(spark, path):
         return spark.createDataFrame([], spec.string_schema)
-    return conform_columns(spark.read.parquet(path), spec)
+    return spread(conform_columns(spark.read.parquet(path), spec))
 
 
 def cleaned(spark: SparkSession, root: str, name: str, distinct: bool = True) -> DataFrame:

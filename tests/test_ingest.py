@@ -172,3 +172,33 @@ def test_landed_documents_stream_whole_files(spark, scratch_dir):
     rows_ = spark.read.parquet(out).collect()
     assert len(rows_) == 1 and rows_[0].poll_id == 1741000000000
     assert rt.valid(rt.parse_alert_polls(spark.read.parquet(out))).count() == 1
+
+
+def test_first_alarm_stream_handles_out_of_order_polls(spark, scratch_dir):
+    import json
+
+    # Made-up polls: T1 is late in polls 2 and 3, but poll 2 lands after poll 3.
+    def body(delays):
+        return json.dumps({"entity": [{"tripUpdate": {
+            "trip": {"tripId": t, "startDate": "20250310"},
+            "stopTimeUpdate": [{"stopId": "A", "arrival": {"delay": d}}]}} for t, d in delays]})
+
+    base = 1_741_600_000
+    polls = [(1, base, base + 5, body([("T1", 100), ("T2", 950)])),
+             (2, base + 60, base + 7200, body([("T1", 1000)])),
+             (3, base + 120, base + 130, body([("T1", 1200), ("T2", 990)]))]
+    landing = os.path.join(scratch_dir, "landing")
+    updates, out = os.path.join(scratch_dir, "updates"), os.path.join(scratch_dir, "out")
+    for pid, f, l, b in sorted(polls, key=lambda p: p[2]):
+        row = spark.createDataFrame([(pid, f"{pid}.json", f, l, b)],
+                                    "poll_id long, file_name string, f long, l long, body string")
+        _land(row.select("poll_id", "file_name", F.timestamp_seconds("f").alias("fetched_at"),
+                         F.timestamp_seconds("l").alias("landed_at"), "body"), landing, f"p{pid}")
+        analytics.start_stop_update_stream(
+            spark, os.path.join(landing, "*"), updates, os.path.join(scratch_dir, "ck1")
+        ).awaitTermination()
+        analytics.start_first_alarm(
+            spark, updates, out, os.path.join(scratch_dir, "ck2")).awaitTermination()
+    got = {(r.trip_id, r.snapshot_id, r.max_delay)
+           for r in analytics.read_first_alarms(spark, out).collect()}
+    assert got == {("T1", 2, 1000), ("T2", 1, 950)}

@@ -11,7 +11,19 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railyard.llm import byte_bpe, digest_tree, mixture, simhash, toxicity
+from railyard.llm import (
+    byte_bpe,
+    digest_tree,
+    kneser_ney,
+    licenses,
+    mixture,
+    quality_ratio,
+    simhash,
+    toxicity,
+    url_filter,
+    warc,
+)
+from railyard.llm.tables import shared_path
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -57,3 +69,64 @@ def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Token count and digests of every document's token ids and decoded text."""
     ranks = byte_bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
     return byte_bpe.token_digests(_table(spark, folder, "documents"), ranks)
+
+
+def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Store all pages as WARC archives in the shared folder, then list what they hold."""
+    path = shared_path(spark, "archives")
+    archive = warc.write_archives(_table(spark, folder, "pages"), path)
+    listed = warc.resolve_revisits(warc.read_archives(spark, path, archive))
+    return listed.select(F.col("document_id").cast("bigint").alias("page_id"), "payload_bytes",
+                         "payload_digest", "record_type", F.col("refers_to").cast("bigint").alias("refers_to"))
+
+
+def quality_verdicts(spark: SparkSession, folder: str, max_trusted: int = 10_000) -> DataFrame:
+    """Quality figures and verdict of every document.
+
+    Trusted texts are a bounded sample of those labelled good; the corpus they
+    are compared with is every document.
+    """
+    docs, labels = _table(spark, folder, "documents"), _table(spark, folder, "labels")
+    good = toxicity.labelled_texts(docs, labels.where("quality = 1"), "quality", max_rows=max_trusted // 2)
+    return quality_ratio.judge_quality(docs, good)
+
+
+URL_RULES = (
+    url_filter.Rule("org", "/", "allow"),
+    url_filter.Rule("example.org", "/es/", "block"),
+    url_filter.Rule("example.org", "/en/1", "block"),
+    url_filter.Rule("com", "/fr/", "allow"),
+    url_filter.Rule("com", "/de/", "block"),
+)
+
+
+def url_verdicts(spark: SparkSession, folder: str, max_labelled: int = 5000) -> DataFrame:
+    """Allow or block every page's url.
+
+    The rules are the reviewed decisions; a bounded sample of the urls they
+    decide is the labelled table that the model for all other urls learns from.
+    """
+    pages = _table(spark, folder, "pages")
+    url = F.col("url")
+    found = url_filter.matched_rule(url_filter.url_host(url), url_filter.url_path(url), URL_RULES)
+    labelled = pages.select("url", (found["verdict"] == "block").cast("int").alias("blocked"))
+    model = url_filter.UrlModel(labelled, max_rows=max_labelled)
+    return url_filter.judge_urls(pages, URL_RULES, model)
+
+
+LICENSE_PHRASES = (
+    licenses.phrase_signature("under the mit license", "mit"),
+    licenses.phrase_signature("apache license version 2", "apache-2"),
+    licenses.phrase_signature("cc by nc", "cc-by-nc"),
+)
+
+
+def license_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence labels and phrase places of every document."""
+    return licenses.license_summary(_table(spark, folder, "documents"), LICENSE_PHRASES)
+
+
+def perplexity_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Perplexity of every document under a model of all texts labelled good, and its verdict."""
+    good = _table(spark, folder, "labels").where("quality = 1").select("doc_id")
+    return kneser_ney.classify_quality(_table(spark, folder, "documents"), good)

@@ -16,13 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from railyard.llm.tables import SPACES, stored
-
-
-def word_count(parts):
-    """Number of words in a text that was split at white space."""
-    edges = (F.element_at(parts, 1) == "").cast("int") + (F.element_at(parts, -1) == "").cast("int")
-    return F.greatest(F.size(parts) - edges, F.lit(0))
+from railyard.llm.tables import SPACES, stored, word_count
 
 
 def source_targets(sources: DataFrame, weights: Sequence[float], share: float,

@@ -54,3 +54,9 @@ def keep_ids(docs: DataFrame, kept: DataFrame, id_col: str = "doc_id") -> DataFr
     if found.where("_rows > 1").isEmpty():
         return result
     return result.unionByName(rows(found.where("_rows > 1")).dropDuplicates([id_col]))
+
+
+def word_count(parts):
+    """Number of words in a text that was split at what separates them."""
+    edges = (F.element_at(parts, 1) == "").cast("int") + (F.element_at(parts, -1) == "").cast("int")
+    return F.greatest(F.size(parts) - edges, F.lit(0))

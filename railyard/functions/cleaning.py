@@ -69,12 +69,21 @@ def to_typed(c: Column | str, kind: str) -> Column:
 
 
 def service_seconds(c: Column | str) -> Column:
-    """``H:MM:SS`` service time to seconds after midnight; hours may exceed 23."""
+    """``H:MM:SS`` service time to seconds after midnight; hours may exceed 23.
+
+    A time whose seconds do not fit an integer is unreadable and gives NULL.
+    """
     col = F.col(c) if isinstance(c, str) else c
-    hours = F.regexp_extract(col, TIME_PATTERN, 1).try_cast("int")
+    hours = F.regexp_extract(col, TIME_PATTERN, 1).try_cast("int").cast("bigint")
     minutes = F.regexp_extract(col, TIME_PATTERN, 2).try_cast("int")
     seconds = F.regexp_extract(col, TIME_PATTERN, 3).try_cast("int")
-    return F.when(col.rlike(TIME_PATTERN), hours * 3600 + minutes * 60 + seconds)
+    total = hours * 3600 + minutes * 60 + seconds
+    return F.when(col.rlike(TIME_PATTERN), total.try_cast("int"))
+
+
+def list_size(c: Column) -> Column:
+    """Number of elements; 0 for NULL, whatever the session's ANSI mode."""
+    return F.greatest(F.coalesce(F.size(c), F.lit(0)), F.lit(0))
 
 
 def leading_hour(c: Column | str) -> Column:

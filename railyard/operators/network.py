@@ -13,12 +13,15 @@ round, so lineage stays short and a lost executor recomputes one round only.
   visited set.
 * ``earliest_arrival``: round-based relaxation over trips (each round allows
   one more boarding), exact for free transfers within a station.
-* ``pagerank``: power iteration with dangling-mass redistribution, several
-  steps per round through a repeatedly squared transition list.
+* ``pagerank``: power iteration with dangling-mass redistribution.
+
+Every loop runs until nothing changes.
 """
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,19 +30,10 @@ from railyard.operators.schedule import ordered_calls, station_of
 from railyard.session import checkpoint_root
 
 
-# Largest per-station state (rows) that iterations broadcast instead of shuffling.
-BROADCAST_ROWS = 2_000_000
-
-
 def _cut(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def _small(df: DataFrame, rows: int) -> DataFrame:
-    """``df`` marked for broadcast when its measured row count is within the bound."""
-    return F.broadcast(df) if rows <= BROADCAST_ROWS else df
-
-
 def run_edges(stop_times: DataFrame, stops: DataFrame) -> DataFrame:
     """(src, dst, runs): station of a call to station of the next call, self-loops dropped."""
     stations = station_of(stops)
@@ -66,7 +60,7 @@ def hub_station(stops: DataFrame, name: str) -> DataFrame:
 # ------------------------------------------------------------- components
 
 def station_components(
-    stop_times: DataFrame, stops: DataFrame, transfers: DataFrame, max_rounds: int = 200
+    stop_times: DataFrame, stops: DataFrame, transfers: DataFrame
 ) -> DataFrame:
     """Connected groups of stations linked by scheduled runs or transfer rules."""
     checkpoint_root(stop_times.sparkSession)
@@ -93,18 +87,16 @@ def station_components(
     )
     nodes = called.unionByName(transferred).distinct()
     labels = _cut(nodes.select(F.col("station_id").alias("v"), F.col("station_id").alias("label")))
-    n = labels.count()
-    for _ in range(max_rounds):
-        offered = edges.join(_small(labels.withColumnRenamed("v", "src"), n), "src").select(
+    while True:
+        offered = edges.join(labels.withColumnRenamed("v", "src"), "src").select(
             F.col("dst").alias("v"), "label"
         )
         propagated = _cut(
             labels.unionByName(offered).groupBy("v").agg(F.min("label").alias("label"))
         )
-        jumped = propagated.join(
-            _small(propagated.select(F.col("v").alias("label"), F.col("label").alias("_up")), n),
-            "label", "left",
-        ).select("v", F.least("label", F.coalesce("_up", "label")).alias("label"))
+        up = propagated.select(F.col("v").alias("label"), F.col("label").alias("_up"))
+        jumped = propagated.join(up, "label", "left").select(
+            "v", F.least("label", F.coalesce("_up", "label")).alias("label"))
         jumped = _cut(jumped)
         changed = jumped.join(labels.withColumnRenamed("label", "_old"), "v").where(
             F.col("label") != F.col("_old")
@@ -120,13 +112,13 @@ def station_components(
 
 # ------------------------------------------------------------------ hops
 
-def min_hops(edges: DataFrame, source: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def min_hops(edges: DataFrame, source: DataFrame) -> DataFrame:
     """Fewest directed edges from ``source`` (one ``station_id`` row) to each reachable station."""
     checkpoint_root(edges.sparkSession)
     links = _cut(edges.select("src", "dst").distinct())
     visited = _cut(source.select(F.col("station_id"), F.lit(0).alias("hops")))
     frontier = visited
-    for depth in range(1, max_rounds + 1):
+    for depth in count(1):
         reached = (
             frontier.select(F.col("station_id").alias("src"))
             .join(links, "src")
@@ -171,9 +163,7 @@ def connections(calls: DataFrame, stops: DataFrame) -> DataFrame:
     )
 
 
-def earliest_arrival(
-    conns: DataFrame, source: DataFrame, start_s: int, max_rounds: int = 100
-) -> DataFrame:
+def earliest_arrival(conns: DataFrame, source: DataFrame, start_s: int) -> DataFrame:
     """Earliest arrival (seconds after midnight) at each station reachable from ``source``.
 
     Round k allows k boardings: a trip chain can be boarded at any run whose
@@ -183,7 +173,7 @@ def earliest_arrival(
     checkpoint_root(conns.sparkSession)
     links = _cut(conns)
     best = _cut(source.select("station_id", F.lit(start_s).cast("int").alias("arrival_s")))
-    for _ in range(max_rounds):
+    while True:
         boards = (
             links.join(best.withColumnRenamed("station_id", "from_station"), "from_station")
             .where(F.col("dep_s") >= F.col("arrival_s"))
@@ -212,49 +202,18 @@ def earliest_arrival(
 
 # ------------------------------------------------------------- pagerank
 
-def _compose(a: DataFrame, b: DataFrame) -> DataFrame:
-    """Two-step transitions: (src -> mid with p) then (mid -> dst with q), summed per (src, dst)."""
-    return (
-        a.select("src", F.col("dst").alias("_mid"), F.col("p").alias("_a"))
-        .join(b.select(F.col("src").alias("_mid"), "dst", F.col("p").alias("_b")), "_mid")
-        .groupBy("src", "dst")
-        .agg(F.sum(F.col("_a") * F.col("_b")).alias("p"))
-    )
-
-
-def _compose_work(step: DataFrame) -> int:
-    """Rows the join of ``_compose(step, step)`` produces: sum of in-degree times out-degree."""
-    ins = step.groupBy(F.col("dst").alias("_mid")).agg(F.count(F.lit(1)).alias("_i"))
-    outs = step.groupBy(F.col("src").alias("_mid")).agg(F.count(F.lit(1)).alias("_o"))
-    work = ins.join(outs, "_mid").agg(F.sum(F.col("_i") * F.col("_o"))).first()[0]
-    return int(work or 0)
-
-
-def _affine(step: DataFrame, x: DataFrame, b: DataFrame, n: int) -> DataFrame:
-    """``b + step' x`` over the ``n`` nodes of ``b``."""
-    flow = (
-        step.join(_small(x.select(F.col("v").alias("src"), F.col("r").alias("_x")), n), "src")
-        .groupBy(F.col("dst").alias("v"))
-        .agg(F.sum(F.col("_x") * F.col("p")).alias("_in"))
-    )
-    return b.join(flow, "v", "left").select("v", (F.col("r") + F.coalesce("_in", F.lit(0.0))).alias("r"))
-
-
 def pagerank(
-    edges: DataFrame, damping: float = 0.85, tol: float = 1e-12, max_rounds: int = 500,
-    max_steps: int = 64, max_work: int = 1_000_000, check_every: int = 4,
+    edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_steps: int = 2000,
+    check_every: int = 8,
 ) -> DataFrame:
     """Weighted PageRank over (src, dst, runs) with dangling mass spread evenly.
 
     With dangling mass spread like the teleport term, the PageRank vector is
-    proportional to the fixed point of ``x = c + A x`` with ``c = (1 - d) / N``
-    and ``A = d P'`` (dangling rows of ``P`` zero), normalised to sum 1 at the
-    end.  To need fewer Spark rounds, the sparse transition list is squared
-    (``A^2, A^4, ...`` up to ``max_steps`` steps) while the join a squaring
-    needs, predicted from node degrees before it runs, stays within
-    ``max_work`` rows; each round then applies ``m`` power steps at once:
-    ``x <- b_m + A^m x`` with ``b_m = sum_{j<m} A^j c``.  Rounds stop when
-    the L1 change falls below ``tol``.
+    proportional to the fixed point of ``x = (1 - d) / N + d P' x`` (dangling
+    rows of ``P`` zero), normalised to sum 1 at the end.  Power steps go on until
+    ``check_every`` of them change the scores by less than ``tol`` in total; the
+    change shrinks at least by the damping factor in each step.  Scores that
+    have not settled after ``max_steps`` steps are an error.
     """
     checkpoint_root(edges.sparkSession)
     links = edges.select("src", "dst", F.col("runs").cast("double").alias("w"))
@@ -265,27 +224,22 @@ def pagerank(
         step.select(F.col("src").alias("v")).unionByName(step.select(F.col("dst").alias("v")))
         .distinct()
     )
-    n = nodes.count()
-    b = _cut(nodes.withColumn("r", F.lit((1.0 - damping) / n)))
-    m = 1
-    while m < max_steps:
-        if _compose_work(step) > max_work:
-            break
-        squared = _cut(_compose(step, step))
-        b = _cut(_affine(step, b, b, n))
-        step, m = squared, m * 2
-    x = b
-    rounds = 0
-    while rounds < max_rounds:
+    base = (1.0 - damping) / max(1, nodes.count())
+    x = nodes.withColumn("r", F.lit(base))
+    for _ in range(0, max_steps, check_every):
         previous = x
         for _ in range(check_every):
-            x = _affine(step, x, b, n)
+            flow = (
+                step.join(x.withColumnRenamed("v", "src"), "src")
+                .groupBy(F.col("dst").alias("v")).agg(F.sum(F.col("r") * F.col("p")).alias("_in"))
+            )
+            x = nodes.join(flow, "v", "left").select(
+                "v", (F.lit(base) + F.coalesce("_in", F.lit(0.0))).alias("r"))
         x = _cut(x)
-        rounds += check_every
-        delta = x.join(previous.withColumnRenamed("r", "_prev"), "v").agg(
+        change = x.join(previous.withColumnRenamed("r", "_prev"), "v").agg(
             F.sum(F.abs(F.col("r") - F.col("_prev")))
         ).first()[0]
-        if delta is not None and delta < tol:
-            break
-    total = x.select(F.sum("r")).scalar()
-    return x.select(F.col("v").alias("station_id"), (F.col("r") / total).alias("score"))
+        if change is None or change < tol:
+            total = x.select(F.sum("r")).scalar()
+            return x.select(F.col("v").alias("station_id"), (F.col("r") / total).alias("score"))
+    raise RuntimeError(f"scores still change by {change} after {max_steps} steps")

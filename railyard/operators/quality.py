@@ -98,11 +98,11 @@ def key_violations(tables: Mapping[str, DataFrame]) -> DataFrame:
             continue
         keyed = df.where(
             reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in key])
-        ).withColumn("_key", F.concat_ws("|", *[_key_column(name, c) for c in key]))
+        ).withColumn("_key", F.struct(*[_key_column(name, c).alias(c) for c in key]))
         per_row = keyed.groupBy("_key", *df.columns).agg(F.count(F.lit(1)).alias("_n"))
         per_key = per_row.groupBy("_key").agg(
             F.sum("_n").alias("n_rows"), F.count(F.lit(1)).alias("n_distinct_rows")
-        )
+        ).withColumn("_key", F.concat_ws("|", *[F.col(f"_key.{c}") for c in key]))
         frames.append(
             per_key.where(F.col("n_rows") > 1).select(
                 F.lit(name).alias("table_name"),
@@ -264,7 +264,7 @@ def service_calendar_audit(calendar: DataFrame, calendar_dates: DataFrame) -> Da
     )
     services = (
         cal.select("service_id")
-        .unionByName(per_service.select("service_id"))
+        .unionByName(calendar_dates.select("service_id"))
         .where(F.col("service_id").isNotNull())
         .distinct()
     )
@@ -334,13 +334,14 @@ def _key_sql(table: str) -> str:
         else:
             parts.append(c)
     key = " || '|' || ".join(parts)
+    apart = ", ".join(parts)
     not_null = " AND ".join(f"{c} IS NOT NULL" for c in spec.key)
     cols = ", ".join(spec.columns)
     return (
         f"SELECT '{table}' AS table_name, k AS key_value, CAST(sum(n) AS BIGINT) AS n_rows, "
         f"CAST(count(*) AS BIGINT) AS n_distinct_rows FROM ("
-        f"SELECT {key} AS k, {cols}, count(*) AS n FROM ({_clean_all(table)}) c "
-        f"WHERE {not_null} GROUP BY ALL) GROUP BY k HAVING sum(n) > 1"
+        f"SELECT {key} AS k, row({apart}) AS apart, {cols}, count(*) AS n FROM ({_clean_all(table)}) c "
+        f"WHERE {not_null} GROUP BY ALL) GROUP BY k, apart HAVING sum(n) > 1"
     )
 
 
@@ -407,7 +408,8 @@ per AS (SELECT pd.service_id,
                count(*) FILTER (WHERE added AND removed) AS conflicting
         FROM per_date pd LEFT JOIN cal ON pd.service_id = cal.service_id
         GROUP BY pd.service_id),
-ids AS (SELECT service_id FROM cal UNION SELECT service_id FROM per)
+ids AS (SELECT service_id FROM cal
+        UNION SELECT service_id FROM ({cleaned_select('calendar_dates')}))
 SELECT ids.service_id, cal.service_id IS NOT NULL AS in_calendar,
        CAST(coalesce(added_dates, 0) AS BIGINT) AS added_dates,
        CAST(coalesce(removed_dates, 0) AS BIGINT) AS removed_dates,

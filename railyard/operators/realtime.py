@@ -26,19 +26,28 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from railyard.functions.cleaning import epoch_value, service_seconds, to_int, to_long
+from railyard.functions.cleaning import epoch_value, list_size, service_seconds, to_int, to_long
 from railyard.functions.ranking import sequence_numbers
 from railyard.schemas import ALERT_FEED_SCHEMA, TRIP_FEED_SCHEMA
 
 TRIP_FEED = "trip_updates"
 ALERT_FEED = "alerts"
 
-_CORRUPT = "_corrupt_record"
-_JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT}
+# Strict JSON: no single quotes and no bare NaN or Infinity.
+_JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def _with_corrupt(schema: T.StructType) -> T.StructType:
-    return T.StructType(list(schema.fields) + [T.StructField(_CORRUPT, T.StringType())])
+def _with_document(polls: DataFrame, schema: T.StructType) -> DataFrame:
+    """``polls`` with ``_doc``, the parsed body; NULL unless it is exactly one JSON object.
+
+    The body is read as the only element of a list, so text after the object
+    is an error.  Fields that do not fit the schema are NULL and do not make
+    the body unreadable.  ``explode`` keeps the optimizer from copying the
+    parse into every expression that uses it.
+    """
+    parsed = F.from_json(F.concat(F.lit("["), "body", F.lit("]")), T.ArrayType(schema), _JSON_OPTIONS)
+    listed = polls.select("*", F.explode(F.array(parsed)).alias("_docs"))
+    return listed.withColumn("_doc", F.when(F.size("_docs") == 1, F.get("_docs", F.lit(0)))).drop("_docs")
 
 
 def unique_polls(polls: DataFrame) -> DataFrame:
@@ -46,22 +55,17 @@ def unique_polls(polls: DataFrame) -> DataFrame:
     return polls.dropDuplicates(["poll_id"])
 
 
-def _parsed(doc: Column) -> Column:
-    return doc.isNotNull() & doc[_CORRUPT].isNull()
-
-
 def parse_trip_polls(polls: DataFrame) -> DataFrame:
     """Parse trip-update bodies; adds ``entities``, ``feed_timestamp`` and ``reason``."""
-    doc = F.from_json("body", _with_corrupt(TRIP_FEED_SCHEMA), _JSON_OPTIONS)
     entity_type = TRIP_FEED_SCHEMA["entity"].dataType
-    with_doc = polls.withColumn("_doc", doc)
-    ok = _parsed(F.col("_doc"))
+    with_doc = _with_document(polls, TRIP_FEED_SCHEMA)
+    ok = F.col("_doc").isNotNull()
     entities = F.when(
         ok, F.coalesce(F.col("_doc.entity"), F.col("_doc.entities"), F.array().cast(entity_type))
     )
     lacks_trip = F.exists(
         "entities",
-        lambda e: (F.coalesce(F.size(e["tripUpdate"]["stopTimeUpdate"]), F.lit(0)) > 0)
+        lambda e: (list_size(e["tripUpdate"]["stopTimeUpdate"]) > 0)
         & e["tripUpdate"]["trip"]["tripId"].isNull(),
     )
     return (
@@ -79,10 +83,9 @@ def parse_trip_polls(polls: DataFrame) -> DataFrame:
 
 def parse_alert_polls(polls: DataFrame) -> DataFrame:
     """Parse alert bodies; adds ``entities``, ``feed_timestamp`` and ``reason``."""
-    doc = F.from_json("body", _with_corrupt(ALERT_FEED_SCHEMA), _JSON_OPTIONS)
     entity_type = ALERT_FEED_SCHEMA["entity"].dataType
-    with_doc = polls.withColumn("_doc", doc)
-    ok = _parsed(F.col("_doc"))
+    with_doc = _with_document(polls, ALERT_FEED_SCHEMA)
+    ok = F.col("_doc").isNotNull()
     entities = F.when(ok, F.coalesce(F.col("_doc.entity"), F.array().cast(entity_type)))
     missing_id = F.exists("entities", lambda e: e["id"].isNull())
     ids = F.transform("entities", lambda e: e["id"])
@@ -341,7 +344,7 @@ def snapshot_row_counts(trip_polls: DataFrame, alert_polls: DataFrame) -> DataFr
     n_updates = F.aggregate(
         "entities",
         F.lit(0).cast("bigint"),
-        lambda acc, e: acc + F.coalesce(F.size(e["tripUpdate"]["stopTimeUpdate"]), F.lit(0)),
+        lambda acc, e: acc + list_size(e["tripUpdate"]["stopTimeUpdate"]),
     )
     trip_rows = trips.select(
         F.lit(TRIP_FEED).alias("feed"),
@@ -352,7 +355,7 @@ def snapshot_row_counts(trip_polls: DataFrame, alert_polls: DataFrame) -> DataFr
 
     def total(fn) -> Column:
         return F.aggregate("entities", F.lit(0).cast("bigint"),
-                           lambda acc, e: acc + F.coalesce(F.size(fn(e)), F.lit(0)))
+                           lambda acc, e: acc + list_size(fn(e)))
 
     alerts_ = valid(parse_alert_polls(unique_polls(alert_polls)))
     per_table = F.array(

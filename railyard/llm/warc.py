@@ -20,6 +20,8 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from railyard.llm.tables import stored
+
 BREAK = "\r\n"
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
@@ -144,16 +146,17 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     Columns: document_id, record_type, payload_bytes, payload_digest, refers_to
     (the original's document_id, for revisit records).  Sizes and digests are
     taken from the stored payloads; a revisit record without its original
-    keeps its own digest and has no size.
+    keeps its own digest and has no size.  The headers are written to the shared
+    folder first, so the archives are read only once.
     """
-    heads = records.select(
+    heads = stored(records.select(
         "record_id", "document_id", "record_type", "refers_to_record",
         F.octet_length("payload").cast("bigint").alias("payload_bytes"),
         F.coalesce(F.sha2("payload", 256), "payload_digest").alias("payload_digest"),
-    )
-    stored = heads.where("record_type <> 'revisit'")
+    ), "archive-headers")
+    responses = heads.where("record_type <> 'revisit'")
     revisits = heads.where("record_type = 'revisit'").drop("payload_bytes", "record_id")
-    originals = stored.select(
+    originals = responses.select(
         F.col("payload_digest").alias("of"), F.col("record_id").alias("named"),
         F.col("document_id").alias("refers_to"), "payload_bytes",
     ).dropDuplicates(["of", "named"])
@@ -162,6 +165,6 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
         "left",
     )
     columns = ["document_id", "record_type", "payload_bytes", "payload_digest"]
-    return stored.select(*columns, F.lit(None).cast("string").alias("refers_to")).unionByName(
+    return responses.select(*columns, F.lit(None).cast("string").alias("refers_to")).unionByName(
         found.select(*columns, "refers_to")
     )

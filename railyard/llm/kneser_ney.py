@@ -191,8 +191,10 @@ def classify_quality(docs: DataFrame, trusted_ids: DataFrame, id_col: str = "doc
 
     ``trusted_ids`` (one column) names the trusted documents.  Four fifths of
     them, by a hash, train the model; the others set each language's threshold,
-    which the share ``quantile`` of them stays within.  A language without any
-    takes the threshold of all languages together.  Documents without text are
+    which the share ``quantile`` of them stays within.  Where so few are held
+    out that the threshold would refuse more than that of all trusted texts, it
+    is raised to theirs.  A language without any takes the threshold of all
+    languages together.  Documents without text are
     not kept; without trusted documents all others are.
     """
     key = trusted_ids.columns[0]
@@ -204,8 +206,9 @@ def classify_quality(docs: DataFrame, trusted_ids: DataFrame, id_col: str = "doc
     rated = perplexities(docs, stored(gram_probabilities(trusted, wanted), "probabilities"), id_col, text_col)
     languages = docs.groupBy(F.col(id_col).alias("_id")).agg(F.min(lang_col).alias("lang"))
     rated = stored(rated.join(languages, F.col("id").eqNullSafe(F.col("_id"))).drop("_id"), "perplexities")
-    judges = rated.join(named.where(held), F.col("id") == F.col("_trusted"), "left_semi")
-    limit = F.percentile_approx("perplexity", quantile, 10_000)
+    judges = rated.join(named, F.col("id") == F.col("_trusted"))
+    limit = F.greatest(F.percentile_approx(F.when(held, F.col("perplexity")), quantile, 10_000),
+                       F.percentile_approx("perplexity", quantile, 10_000))
     overall = judges.agg(limit).first()[0]
     limits = judges.groupBy(F.col("lang").alias("_lang")).agg(limit.alias("own"))
     threshold = F.coalesce("own", F.lit(float("inf") if overall is None else overall))

@@ -29,4 +29,4 @@ def test_perplexity_tells_trusted_language_from_noise(spark):
     assert len(found) == len(rows)
     assert not found[100].kept and found[100].perplexity > 5 * found[7].perplexity
     assert found[101].perplexity is None and not found[101].kept and not found[102].kept
-    assert all(found[i].kept == (found[i].perplexity <= found[i].threshold) for i in range(40))
+    assert all(found[i].kept for i in range(40))

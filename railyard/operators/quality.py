@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from railyard.functions.cleaning import clean_frame, parse_date, to_int, to_typed
 from railyard.functions.sqltext import clean_sql, cleaned_select, date_sql, int_sql
-from railyard.schemas import FOREIGN_KEYS, TABLES, WEEKDAYS
+from railyard.schemas import FOREIGN_KEYS, HISTORY_KEYS, TABLES, WEEKDAYS
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
@@ -142,6 +142,36 @@ def foreign_key_orphans(tables: Mapping[str, DataFrame]) -> DataFrame:
     return _union(frames)
 
 
+def history_key_orphans(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Key values of the realtime history without a parent row, with their row counts.
+
+    ``tables`` holds history and timetable tables by name; keys of absent
+    tables are skipped.  A key with a NULL column refers to nothing and is not
+    reported.  Values of composite keys are joined with a bar.  Nothing is
+    dropped from the history: trips added on the day are rightly unknown to the
+    timetable.
+    """
+    frames = []
+    for child, cols, parent, parent_cols in HISTORY_KEYS:
+        if child not in tables or parent not in tables:
+            continue
+        values = tables[child].dropna(subset=list(cols)).groupBy(*cols).agg(
+            F.count(F.lit(1)).alias("n_rows")
+        )
+        parents = tables[parent].select(
+            *[F.col(p).alias(c) for p, c in zip(parent_cols, cols)]
+        ).distinct()
+        frames.append(
+            values.join(parents, list(cols), "left_anti").select(
+                F.lit(child).alias("child_table"),
+                F.lit("|".join(cols)).alias("child_columns"),
+                F.concat_ws("|", *[F.col(c).cast("string") for c in cols]).alias("orphan_value"),
+                "n_rows",
+            )
+        )
+    return _union(frames)
+
+
 def _cells(name: str, df: DataFrame) -> DataFrame:
     """Unpivot a table to (table_name, column_name, value) cells."""
     pairs = F.array(*[

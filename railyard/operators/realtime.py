@@ -287,9 +287,12 @@ def poll_stamping(trip_polls: DataFrame, alert_polls: DataFrame) -> DataFrame:
 
 
 def _consecutive(trip_polls: DataFrame, alert_polls: DataFrame, with_body: bool) -> DataFrame:
-    """Pairs of each poll with the poll before it in its feed (by fetched_at, poll_id)."""
+    """Pairs of each poll with the poll before it in its feed (by fetched_at, poll_id).
+
+    Bodies are replaced by their SHA-256, so no whole document is sorted or joined.
+    """
     cols = ["feed", "poll_id", "fetched_at"] + (["body"] if with_body else [])
-    polls = _feed_polls(trip_polls, alert_polls).select(*cols)
+    polls = _feed_polls(trip_polls, alert_polls).withColumn("body", F.sha2("body", 256)).select(*cols)
     numbered = sequence_numbers(polls, ["fetched_at", "poll_id"], group="feed")
     prev = numbered.select(
         "feed",
@@ -302,9 +305,7 @@ def _consecutive(trip_polls: DataFrame, alert_polls: DataFrame, with_body: bool)
 def duplicate_poll_bodies(trip_polls: DataFrame, alert_polls: DataFrame) -> DataFrame:
     """Polls whose body repeats the previous poll of the same feed byte for byte."""
     pairs = _consecutive(trip_polls, alert_polls, with_body=True)
-    return pairs.where(
-        (F.xxhash64("body") == F.xxhash64("prev_body")) & (F.col("body") == F.col("prev_body"))
-    ).select(
+    return pairs.where(F.col("body") == F.col("prev_body")).select(
         "feed", "poll_id", F.col("prev_poll_id").alias("previous_poll_id"), "fetched_at"
     )
 

@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from railyard.functions.cleaning import clean_frame, to_typed
 from railyard.schemas import FEED_TABLES, FOREIGN_KEYS, TABLES
 from railyard.session import checkpoint_root
-from railyard.sources.gtfs import read_table
+from railyard.sources.gtfs import read_csv_feed, read_table
 
 REPORT_SCHEMA = (
     "table_name string, rows_read bigint, rows_distinct bigint, null_violations bigint, "
@@ -136,6 +136,12 @@ def import_feed(raw_tables: Mapping[str, DataFrame], out_root: str) -> DataFrame
     return spark.createDataFrame(out, REPORT_SCHEMA)
 
 
+def import_csv_feed(spark: SparkSession, folder: str, out_root: str) -> DataFrame:
+    """Import a GTFS folder of ``<table>.txt`` files; see ``import_feed``."""
+    feed = read_csv_feed(spark, folder)
+    return import_feed({name: feed[name][0] for name in FEED_TABLES}, out_root)
+
+
 def read_imported(spark: SparkSession, out_root: str, name: str) -> DataFrame:
     """A typed table written by ``import_feed``."""
     return spark.read.schema(TABLES[name].typed_schema).parquet(os.path.join(out_root, name))

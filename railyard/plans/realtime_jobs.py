@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from railyard.operators import alert_history as ah
 from railyard.operators import delays as dl
 from railyard.operators import learning as ml
+from railyard.operators import quality
 from railyard.operators import realtime as rt
 from railyard.session import checkpoint_root
 from railyard.sources import history
@@ -195,6 +196,18 @@ def alert_history_ingest(spark: SparkSession, root: str) -> DataFrame:
     return history.read_alerts(spark, store)
 
 
+def history_key_orphans(spark: SparkSession, root: str) -> DataFrame:
+    """Store the landed polls of both feeds, then report stored keys without a parent row."""
+    store = history_store(spark)
+    history.append_trip_polls(read_polls(spark, root, TRIP_POLLS), store)
+    history.append_alert_polls(read_polls(spark, root, ALERT_POLLS), store)
+    tables = {n: cleaned(spark, root, n, distinct=False) for n in ("trips", "stops")}
+    for feed, names in ((rt.TRIP_FEED, history.TRIP_TABLES), (rt.ALERT_FEED, history.ALERT_TABLES)):
+        stored = {n: history.read_table(spark, store, n, feed) for n in names}
+        tables |= {n: df for n, df in stored.items() if df is not None}
+    return quality.history_key_orphans(tables)
+
+
 # --------------------------------------------------------- learned models
 
 # Polls fetched before these instants train the models; later ones are predicted.

@@ -136,6 +136,17 @@ FOREIGN_KEYS: tuple[tuple[str, str, str, str], ...] = (
     ("transfers", "to_trip_id", "trips", "trip_id"),
 )
 
+# Keys of the realtime history: (child table, child columns, parent table, parent columns)
+HISTORY_KEYS: tuple[tuple[str, tuple[str, ...], str, tuple[str, ...]], ...] = (
+    ("stop_updates", ("snapshot_id",), "trip_headers", ("snapshot_id",)),
+    ("stop_updates", ("trip_id",), "trips", ("trip_id",)),
+    ("stop_updates", ("stop_id",), "stops", ("stop_id",)),
+    ("alerts", ("snapshot_id",), "alert_headers", ("snapshot_id",)),
+    ("alert_texts", ("snapshot_id", "alert_id"), "alerts", ("snapshot_id", "alert_id")),
+    ("alert_entities", ("snapshot_id", "alert_id"), "alerts", ("snapshot_id", "alert_id")),
+    ("alert_periods", ("snapshot_id", "alert_id"), "alerts", ("snapshot_id", "alert_id")),
+)
+
 # Landed realtime polls: one row per fetched document.
 POLL_SCHEMA = T.StructType(
     [

@@ -100,12 +100,17 @@ def _with_absent(df: DataFrame, spec: TableSpec, absent: list[str]) -> DataFrame
     return df.select(*spec.columns, *extras)
 
 
-def read_csv_feed(
-    spark: SparkSession, folder: str, multi_line: bool = True
-) -> dict[str, tuple[DataFrame, list[str]]]:
-    """Read every declared table of a GTFS feed folder (``<table>.txt`` files)."""
+# The largest files hold codes and times only, so no cell spans lines and they can be split.
+SPLIT_FILES = ("stop_times", "calendar_dates")
+
+
+def read_csv_feed(spark: SparkSession, folder: str) -> dict[str, tuple[DataFrame, list[str]]]:
+    """Read every declared table of a GTFS feed folder (``<table>.txt`` files).
+
+    ``SPLIT_FILES`` are read in parallel; in the others a quoted cell may span lines.
+    """
     return {
-        name: read_csv_table(spark, os.path.join(folder, f"{name}.txt"), name, multi_line)
+        name: read_csv_table(spark, os.path.join(folder, f"{name}.txt"), name, name not in SPLIT_FILES)
         for name in TABLES
     }
 

@@ -12,10 +12,12 @@ from conftest import data_dir
 from oracle import normalise
 from railyard.operators import realtime as rt
 from railyard.plans import realtime_jobs as jobs
-from railyard.plans.feed_import import import_feed, read_imported
+from railyard.operators import quality
+from railyard.plans import report
+from railyard.plans.feed_import import import_csv_feed, import_feed, read_imported
 from railyard.schemas import POLL_SCHEMA
 from railyard.sources import history
-from railyard.sources.gtfs import read_csv_table
+from railyard.sources.gtfs import cleaned, read_csv_table
 from railyard.sources.polls import read_polls
 from railyard.streaming import analytics, ingest
 
@@ -202,3 +204,39 @@ def test_first_alarm_stream_handles_out_of_order_polls(spark, scratch_dir):
     got = {(r.trip_id, r.snapshot_id, r.max_delay)
            for r in analytics.read_first_alarms(spark, out).collect()}
     assert got == {("T1", 2, 1000), ("T2", 1, 950)}
+
+
+def test_csv_folder_becomes_typed_tables(spark, scratch_dir):
+    folder = os.path.join(scratch_dir, "feed")
+    os.mkdir(folder)
+    files = {
+        "agency": "agency_id,agency_name,agency_url,agency_timezone\na,Lines,http://x,Europe/Paris\n",
+        "routes": "route_id,agency_id,route_type,route_desc\nr1,a,3,\"two\nlines\"\nr2,b,x,\n",
+        "trips": "trip_id,route_id,service_id\nt1,r1,s\nt1,r2,s\n",
+        "stop_times": "trip_id,stop_id,stop_sequence,departure_time\nt1,p,1,08:00:00\nt1,p,2,08:05:00\n",
+    }
+    for name, text in files.items():
+        with open(os.path.join(folder, f"{name}.txt"), "w", encoding="utf-8") as out:
+            out.write(text)
+    store = os.path.join(scratch_dir, "typed")
+    found = {r.table_name: r for r in import_csv_feed(spark, folder, store).collect()}
+    assert found["stops"].written and found["stops"].rows_read == 0
+    assert not found["trips"].written and found["trips"].key_violations == 1
+    assert found["routes"].bad_values == 1
+    assert found["routes"].rows_read == 2 and found["routes"].orphans == 1
+    assert [r.stop_sequence for r in read_imported(spark, store, "stop_times").orderBy("stop_sequence").collect()] == [1, 2]
+    assert found["stop_times"].orphans == 2
+
+
+def test_questions_over_the_imported_feed_equal_those_over_cleaned_tables(spark):
+    root = data_dir("sf0.001")
+    names = ("stop_times", "stops", "trips", "routes", "calendar_dates")
+    direct = report.question_report({n: cleaned(spark, root, n) for n in names})
+    assert rows(report.timetable_question_report(spark, root)) == rows(direct)
+
+
+def test_history_rows_without_their_alert_are_reported(spark):
+    alerts = spark.createDataFrame([(1, "a"), (2, "b")], "snapshot_id bigint, alert_id string")
+    texts = spark.createDataFrame([(1, "a"), (1, "b"), (1, "b"), (1, None)], "snapshot_id bigint, alert_id string")
+    found = quality.history_key_orphans({"alerts": alerts, "alert_texts": texts})
+    assert rows(found) == [("alert_texts", "snapshot_id|alert_id", "1|b", 2)]

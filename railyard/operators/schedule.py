@@ -181,17 +181,17 @@ def translated_stop_names(stops: DataFrame, translations: DataFrame) -> DataFram
 
 # ------------------------------------------------------- ordered trip calls
 
-def ordered_calls(stop_times: DataFrame) -> DataFrame:
+def ordered_calls(stop_times: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Calls of trips whose integer stop sequences are all readable and distinct.
 
     Adds ``seq``, ``arr_s`` and ``dep_s`` (service seconds) and, from the next
     call of the same trip, ``next_stop_id`` and ``next_arr_s``.  Trips with a
     repeated or unreadable sequence are found with two partial aggregates and
     removed before the per-trip window, so a trip id carrying junk rows never
-    reaches a single sort.
+    reaches a single sort.  ``keep`` names further columns to carry along.
     """
     calls = stop_times.select(
-        "trip_id", "stop_id", "arrival_time", "departure_time",
+        "trip_id", "stop_id", "arrival_time", "departure_time", *keep,
         to_int("stop_sequence").alias("seq"),
     )
     per_key = calls.groupBy("trip_id", "seq").agg(F.count(F.lit(1)).alias("_n"))
@@ -419,9 +419,9 @@ SELECT s.stop_id, l.language, coalesce(m.t, s.stop_name) AS name, m.t IS NOT NUL
 FROM s CROSS JOIN langs l LEFT JOIN m ON m.stop_id = s.stop_id AND m.language = l.language
 """
 
-_VALID_CALLS_CTE = f"""
+VALID_CALLS_CTE = f"""
 st AS ({cleaned_select('stop_times')}),
-c AS (SELECT trip_id, stop_id, arrival_time, departure_time, {int_sql('stop_sequence')} AS seq,
+c AS (SELECT trip_id, stop_id, arrival_time, departure_time, pickup_type, drop_off_type, {int_sql('stop_sequence')} AS seq,
              {seconds_sql('arrival_time')} AS arr_s, {seconds_sql('departure_time')} AS dep_s
       FROM st),
 bad AS (SELECT trip_id FROM c GROUP BY trip_id
@@ -431,7 +431,7 @@ v AS (SELECT * FROM c WHERE NOT EXISTS
 """
 
 ROUTE_STOP_PATTERNS_SQL = f"""
-WITH {_VALID_CALLS_CTE},
+WITH {VALID_CALLS_CTE},
 t AS ({cleaned_select('trips')}),
 p AS (SELECT trip_id, list(stop_id ORDER BY seq) AS pattern FROM v GROUP BY trip_id)
 SELECT t.route_id, t.direction_id, p.pattern, CAST(count(*) AS BIGINT) AS n_trips
@@ -439,7 +439,7 @@ FROM t JOIN p ON t.trip_id = p.trip_id GROUP BY ALL
 """
 
 TRIP_SUMMARY_SQL = f"""
-WITH {_VALID_CALLS_CTE}
+WITH {VALID_CALLS_CTE}
 SELECT trip_id, CAST(count(*) AS BIGINT) AS n_calls,
        arg_min_null(stop_id, seq) AS first_stop_id,
        arg_min_null(departure_time, seq) AS first_departure,
@@ -450,7 +450,7 @@ FROM v GROUP BY trip_id
 """
 
 SEGMENT_RUN_TIMES_SQL = f"""
-WITH {_VALID_CALLS_CTE},
+WITH {VALID_CALLS_CTE},
 r AS (SELECT stop_id AS from_stop_id,
              lead(stop_id) OVER (PARTITION BY trip_id ORDER BY seq) AS to_stop_id,
              lead(arr_s) OVER (PARTITION BY trip_id ORDER BY seq) - dep_s AS run

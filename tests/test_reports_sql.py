@@ -8,8 +8,8 @@ import pytest
 
 from conftest import data_dir
 from oracle import assert_same
-from railyard.operators import quality, schedule
-from railyard.plans import quality_jobs, schedule_jobs
+from railyard.operators import dated, quality, schedule
+from railyard.plans import dated_jobs, quality_jobs, schedule_jobs
 
 QUALITY = ["clean_cells", "conform_types", "required_field_violations", "key_violations",
            "foreign_key_orphans", "column_fill_rate", "constant_columns", "stop_hierarchy_audit",
@@ -41,3 +41,11 @@ def test_schedule_report(spark, name, sf):
     folder = _folder(sf)
     assert_same(getattr(schedule_jobs, name)(spark, folder),
                 getattr(schedule, name.upper() + "_SQL"), folder)
+
+
+@pytest.mark.parametrize("sf", ["sf0.001", "odd"])
+@pytest.mark.parametrize("name", ["dated_platform_load", "direct_connections", "peak_trips_in_service",
+                                  "transfer_feasibility"])
+def test_dated_report(spark, name, sf):
+    folder = _folder(sf)
+    assert_same(getattr(dated_jobs, name)(spark, folder), getattr(dated, name.upper() + "_SQL"), folder)

@@ -172,6 +172,42 @@ def history_key_orphans(tables: Mapping[str, DataFrame]) -> DataFrame:
     return _union(frames)
 
 
+# Names of the history tables and their parents in the reference audit.
+AUDIT_NAMES = {
+    "trip_headers": "realtime_snapshots", "stop_updates": "realtime_stop_updates",
+    "alert_headers": "realtime_alert_snapshots", "alerts": "realtime_alerts",
+    "alert_texts": "realtime_alert_texts", "alert_entities": "realtime_alert_entities",
+    "alert_periods": "realtime_alert_periods", "trips": "trips", "stops": "stops",
+}
+
+
+def realtime_reference_audit(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Per declared key of the realtime history: rows, rows without a parent, and their distinct keys.
+
+    ``tables`` is as for ``history_key_orphans``, which lists the values; an
+    absent table counts as empty.
+    """
+    spark = next(iter(tables.values())).sparkSession
+    frames = []
+    for child, cols, parent, parent_cols in HISTORY_KEYS:
+        values = spark.range(0).select(F.col("id").alias("n"), F.lit(True).alias("found"))
+        if child in tables:
+            values = tables[child].dropna(subset=list(cols)).groupBy(*cols).agg(F.count(F.lit(1)).alias("n"))
+            if parent in tables:
+                known = tables[parent].select(*[F.col(p).alias(c) for p, c in zip(parent_cols, cols)]).distinct()
+                values = values.join(known.withColumn("found", F.lit(True)), list(cols), "left")
+            else:
+                values = values.withColumn("found", F.lit(None).cast("boolean"))
+        orphan = F.col("found").isNull()
+        frames.append(values.agg(
+            F.coalesce(F.sum("n"), F.lit(0)).alias("n_rows"),
+            F.coalesce(F.sum(F.when(orphan, F.col("n"))), F.lit(0)).alias("orphan_rows"),
+            F.count_if(orphan).alias("orphan_values"),
+        ).select(F.lit(AUDIT_NAMES[child]).alias("child_table"), F.lit(",".join(cols)).alias("child_key"),
+                 F.lit(AUDIT_NAMES[parent]).alias("parent_table"), "n_rows", "orphan_rows", "orphan_values"))
+    return _union(frames)
+
+
 def _cells(name: str, df: DataFrame) -> DataFrame:
     """Unpivot a table to (table_name, column_name, value) cells."""
     pairs = F.array(*[

@@ -153,6 +153,10 @@ def trip_delay_progression(spark: SparkSession, root: str) -> DataFrame:
     return dl.trip_delay_progression(final_stop_updates(spark, root))
 
 
+def segment_delay_gain(spark: SparkSession, root: str) -> DataFrame:
+    return dl.segment_delay_gain(stop_updates_wide(spark, root))
+
+
 # ------------------------------------------------------------ alert reports
 
 # 2025-03-20T08:00:00Z, the instant the active-alert listing looks at by default.
@@ -175,6 +179,13 @@ def alert_cause_effect_summary(spark: SparkSession, root: str) -> DataFrame:
     return ah.alert_cause_effect_summary(alert_polls(spark, root))
 
 
+def alert_coverage_of_delays(spark: SparkSession, root: str) -> DataFrame:
+    checkpoint_root(spark)
+    return ah.alert_coverage_of_delays(
+        stop_updates_wide(spark, root), alert_polls(spark, root), _routes(spark, root), cleaned(spark, root, "stops")
+    )
+
+
 # ------------------------------------------------------- history ingest
 
 def history_store(spark: SparkSession) -> str:
@@ -196,8 +207,8 @@ def alert_history_ingest(spark: SparkSession, root: str) -> DataFrame:
     return history.read_alerts(spark, store)
 
 
-def history_key_orphans(spark: SparkSession, root: str) -> DataFrame:
-    """Store the landed polls of both feeds, then report stored keys without a parent row."""
+def _stored_history(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """Store the landed polls of both feeds; the stored tables and those they refer to, by name."""
     store = history_store(spark)
     history.append_trip_polls(read_polls(spark, root, TRIP_POLLS), store)
     history.append_alert_polls(read_polls(spark, root, ALERT_POLLS), store)
@@ -205,7 +216,17 @@ def history_key_orphans(spark: SparkSession, root: str) -> DataFrame:
     for feed, names in ((rt.TRIP_FEED, history.TRIP_TABLES), (rt.ALERT_FEED, history.ALERT_TABLES)):
         stored = {n: history.read_table(spark, store, n, feed) for n in names}
         tables |= {n: df for n, df in stored.items() if df is not None}
-    return quality.history_key_orphans(tables)
+    return tables
+
+
+def history_key_orphans(spark: SparkSession, root: str) -> DataFrame:
+    """Store the landed polls of both feeds, then report stored keys without a parent row."""
+    return quality.history_key_orphans(_stored_history(spark, root))
+
+
+def realtime_reference_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Store the landed polls of both feeds, then count the rows without a parent for each key."""
+    return quality.realtime_reference_audit(_stored_history(spark, root))
 
 
 # --------------------------------------------------------- learned models

@@ -1,9 +1,9 @@
 """Licence detection by ordered signature rules over words.
 
 A rule is a regular expression for one phrasing of a licence.  Few texts hold
-any licence, so rules run late: an anchor word such as ``license`` must occur,
-only the words around it are looked at, and a rule is tried only where its
-keyword stands among them.  Detections that lie within another one are
+any licence, so rules run late: every rule names the anchor word that its
+phrasing must hold, only the words around that one are looked at, and the rule
+is tried only where one of its keywords stands among them.  Detections that lie within another one are
 suppressed; of two with the same extent, the rule with the higher priority
 stays.
 """
@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 from railyard.llm.tables import ascii_lower, stored, word_count
 
 BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-ANCHORS = ("license", "licence", "cc", "commons", "reserved", "domain", "gpl", "lgpl", "agpl")
-BEFORE, AFTER = 14, 12
+BEFORE, AFTER = 16, 16
+LICENSE = "license licence licenses licences"
 
 # Licences by the words before "license": keyword, words, label, known versions.
 TITLES = (
@@ -29,8 +29,9 @@ TITLES = (
     ("expat", "expat", "mit", ()),
     ("apache", "apache(?: software)?", "apache", ("1", "2")),
     ("bsd", "bsd", "bsd", ()),
-    ("bsd", "(?:2|two) clause bsd|simplified bsd|freebsd", "bsd-2-clause", ()),
-    ("bsd", "(?:3|three) clause bsd|new bsd|modified bsd|revised bsd", "bsd-3-clause", ()),
+    ("bsd", "(?:2|two) clause bsd|bsd (?:2|two) clause|simplified bsd", "bsd-2-clause", ()),
+    ("freebsd", "freebsd", "bsd-2-clause", ()),
+    ("bsd", "(?:3|three) clause bsd|bsd (?:3|three) clause|new bsd|modified bsd|revised bsd", "bsd-3-clause", ()),
     ("isc", "isc", "isc", ()),
     ("general", "(?:gnu )?general public", "gpl", ("2", "3")),
     ("lesser", "(?:gnu )?lesser general public", "lgpl", ("2", "3")),
@@ -61,6 +62,38 @@ TITLES = (
     ("cecill", "cecill", "cecill", ("2",)),
     ("creative", "creative commons", "cc", ()),
 )
+# Names that also stand without "license" in a notice: anchor word, words, label, known versions.
+SHORT_NAMES = (
+    ("mit", r"\|mit", "mit", ()),
+    ("expat", r"\|expat", "mit", ()),
+    ("apache", r"\|apache(?: software)?", "apache", ("1", "2")),
+    ("bsd", r"\|bsd", "bsd", ()),
+    ("bsd", r"(?:2|two) clause \|bsd|simplified \|bsd|\|bsd (?:2|two) clause", "bsd-2-clause", ()),
+    ("bsd", r"(?:3|three) clause \|bsd|(?:new|modified|revised) \|bsd|\|bsd (?:3|three) clause", "bsd-3-clause", ()),
+    ("isc", r"\|isc", "isc", ()),
+    ("zlib", r"\|zlib", "zlib", ()),
+    ("mpl", r"\|mpl", "mpl", ("1", "2")),
+    ("epl", r"\|epl", "epl", ("1", "2")),
+    ("cddl", r"\|cddl", "cddl", ("1",)),
+    ("gfdl", r"\|gfdl", "gfdl", ("1",)),
+    ("eupl", r"\|eupl", "eupl", ("1",)),
+    ("ofl", r"(?:sil )?\|ofl", "ofl", ("1",)),
+    ("odbl", r"\|odbl", "odbl", ("1",)),
+    ("commons", r"creative \|commons", "cc", ()),
+)
+# A word of a list of licences, such as "MIT, BSD or Apache 2.0".
+LISTED = (
+    "(?:and|or|either|both|of|the|a|an|version|v?[0-9]|clause|two|three|new|simplified|modified|revised|dual"
+    "|mit|expat|apache|software|bsd|isc|zlib|gnu|lesser|library|affero|general|public|mozilla|eclipse|boost"
+    "|creative|commons|cc0?|by|[al]?gpl(?:v?[0-9])?|(?:mp|ep|cdd|gfd|eup|of|odb)l(?:v?[0-9])?|licen[sc]es?)"
+)
+# Sentences that only the text of a licence holds: anchor word, words, label.
+BODIES = (
+    ("hereby", r"permission is \|hereby granted free of charge", "mit"),
+    ("redistribution", r"\|redistribution and use in source and binary forms", "bsd"),
+    ("contributors", r"neither the name (?:[^ ]+ ){1,8}nor the names of its \|contributors", "bsd-3-clause"),
+    ("distribute", r"permission to use copy modify and(?: or)? \|distribute this software for any purpose", "isc"),
+)
 GRANT = (
     "(?:licensed|released|distributed|available|published|provided|redistributed|covered|governed|made available)"
     " (?:to you )?(?:under|by|subject to)(?: the)?(?: terms(?: and conditions)? of(?: the)?)?"
@@ -75,75 +108,112 @@ CREATIVE_NAMES = (
 
 
 class Signature(NamedTuple):
-    """One rule; ``pattern`` has a bar before the anchor word and is matched at word ends."""
+    """One rule; ``pattern`` has a bar before the anchor word and is matched at word ends.
+
+    ``anchor`` and ``keyword`` list words: the barred one is one of the first,
+    and at least one of the second stands near it or is it.  ``given`` are words
+    that must stand before the pattern and do not belong to the place found.
+    """
 
+    anchor: str
     keyword: str
     pattern: str
     label: str
     priority: int
     confidence: float
     phrase: bool = False
+    given: str = ""
 
 
 def phrase_signature(words: str, label: str) -> Signature:
     """A fixed phrase, whose places are counted and whose label always stays."""
     parts = words.split()
-    at = next(i for i, w in enumerate(parts) if w in ANCHORS)
-    return Signature(parts[at], " ".join([*parts[:at], "\\|" + parts[at], *parts[at + 1:]]), label, 0, 0.9, True)
+    at = max(range(len(parts)), key=lambda i: len(parts[i]))
+    pattern = " ".join([*parts[:at], "\\|" + parts[at], *parts[at + 1:]])
+    return Signature(parts[at], parts[at], pattern, label, 0, 0.9, True)
 
 
 def default_signatures() -> list[Signature]:
     """Several phrasings of every known licence and version."""
     found = []
-    word = r"\|licen[sc]e"
+    word = r"\|licen[sc]es?"
+    published = "(?: as published by the free software foundation(?: either)?)?"
     for keyword, title, label, versions in TITLES:
         for version in ("", *versions):
-            tail = f" (?:version |v ?){version}" if version else ""
+            tail = f"{published} (?:version |v ?)?{version}" if version else ""
             name = f"{label}-{version}" if version else label
             named = f"(?:{title}) {word}{tail}"
             found += [
-                Signature(keyword, f"{GRANT} {named}", name, 4, 0.98),
-                Signature(keyword, f"(?:under|see|accept|agree to) (?:the )?(?:terms of the )?{named}", name, 3, 0.9),
-                Signature(keyword, f"(?:copy of|text of|full|permissive) (?:the )?{named}", name, 2, 0.7),
-                Signature(keyword, named, name, 1, 0.6),
+                Signature(LICENSE, keyword, f"{GRANT} {named}", name, 4, 0.98),
+                Signature(LICENSE, keyword, f"(?:under|see|accept|agree to) (?:the )?(?:terms of the )?{named}",
+                          name, 3, 0.9),
+                Signature(LICENSE, keyword, f"(?:copy of|text of|full|permissive) (?:the )?{named}", name, 2, 0.7),
+                Signature(LICENSE, keyword, named, name, 1, 0.6),
             ]
             short = f"{label} {version}".strip().replace("-", " ")
-            found.append(Signature("spdx", rf"spdx {word} identifier {short}", name, 5, 1.0))
+            found.append(Signature(LICENSE, "spdx", rf"spdx {word} identifier {short}", name, 5, 1.0))
+    # The place is only the name itself, so that the names of a list do not suppress each other.
+    granted = f"(?:licensed|released|distributed) under (?:{LISTED} )*"
+    for anchor, title, label, versions in SHORT_NAMES:
+        for version in ("", *versions):
+            tail = f" (?:version |v ?)?{version}" if version else ""
+            name = f"{label}-{version}" if version else label
+            found += [
+                Signature(anchor, "licensed released distributed", f"(?:{title}){tail}", name, 2, 0.8, given=granted),
+                Signature(anchor, LICENSE, f"(?:{title}){tail}(?=(?: {LISTED})* licen[sc]es? )", name, 1, 0.6),
+            ]
     for short, label in CREATIVE:
-        found.append(Signature("cc", rf"\|cc {short}", f"cc-{label}", 2, 0.8))
-        found.append(Signature("cc", rf"{GRANT} \|cc {short}(?: [1-4] [05])?", f"cc-{label}", 4, 0.98))
+        found.append(Signature("cc", "cc", rf"\|cc {short}", f"cc-{label}", 2, 0.8))
+        found.append(Signature("cc", "cc", rf"{GRANT} \|cc {short}(?: [1-4] [05])?", f"cc-{label}", 4, 0.98))
     for name, label in CREATIVE_NAMES:
-        found.append(Signature("creative", rf"creative \|commons {name}", f"cc-{label}", 3, 0.9))
+        found.append(Signature("commons", "creative", rf"creative \|commons {name}", f"cc-{label}", 3, 0.9))
+    found.append(Signature("cc0", "cc0", r"\|cc0", "cc0", 2, 0.8))
+    found.append(Signature("commons", "zero", r"creative \|commons zero", "cc0", 3, 0.9))
     for short in ("gpl", "lgpl", "agpl"):
-        for version in ("", "2", "3"):
-            name = f"{short}-{version}" if version else short
-            tail = f" ?(?:version |v ?)?{version}" if version else ""
-            found.append(Signature(short, rf"(?:gnu )?\|{short}{tail}", name, 2, 0.8))
-    found.append(Signature("rights", r"all rights \|reserved", "all-rights-reserved", 2, 0.8))
-    found.append(Signature("public", r"(?:in|into|to) the public \|domain", "public-domain", 2, 0.7))
+        found.append(Signature(short, short, rf"(?:gnu )?\|{short}", short, 2, 0.8))
+    for short in ("gpl", "lgpl", "agpl", "mpl", "epl", "eupl"):
+        for version in ("1", "2", "3"):
+            joined = f"{short}v{version} {short}{version}"
+            found.append(Signature(joined, joined, rf"(?:gnu )?\|{short}v?{version}", f"{short}-{version}", 2, 0.8))
+            if short.endswith("gpl"):
+                found.append(Signature(short, short, rf"(?:gnu )?\|{short} (?:version |v ?)?{version}",
+                                       f"{short}-{version}", 2, 0.8))
+    for anchor, words, label in BODIES:
+        found.append(Signature(anchor, anchor, words, label, 3, 0.9))
+    found.append(Signature("reserved", "rights", r"all rights \|reserved", "all-rights-reserved", 2, 0.8))
+    found.append(Signature("domain", "public", r"(?:in|into|to) the public \|domain", "public-domain", 2, 0.7))
     return found
 
 
 def _signature_table(spark: SparkSession, signatures: Sequence[Signature]) -> DataFrame:
-    """The rules as a table made of one constant."""
-    kind = "array<struct<keyword:string,pattern:string,label:string,priority:int,confidence:double,phrase:boolean>>"
-    text = json.dumps([s._asdict() for s in signatures])
-    return spark.range(1).select(F.inline(F.from_json(F.lit(text), kind)))
+    """The rules as a table made of one constant, one row per rule and anchor word."""
+    kind = ("array<struct<anchor:array<string>,keyword:array<string>,pattern:string,label:string,priority:int,"
+            "confidence:double,phrase:boolean,given:string>>")
+    text = json.dumps([s._asdict() | {"anchor": s.anchor.split(), "keyword": s.keyword.split()} for s in signatures])
+    rules = spark.range(1).select(F.inline(F.from_json(F.lit(text), kind)))
+    return rules.withColumn("anchor", F.explode("anchor"))
 
 
-def _contexts(parts, first):
-    """Words around each anchor: structs (position, words, text with a bar before the anchor)."""
-    last = F.size(parts) - 1
+def _contexts(parts, first, rules: Sequence[Signature]):
+    """Structs (position, anchor, words around it) of the anchors that have a keyword of their rules near."""
+    keywords: dict[str, set[str]] = {}
+    for rule in rules:
+        for anchor in rule.anchor.split():
+            keywords.setdefault(anchor, set()).update(rule.keyword.split())
+    near = F.create_map(*[part for anchor, words in sorted(keywords.items())
+                          for part in (F.lit(anchor), F.array(*map(F.lit, sorted(words))))])
+    # A fixed phrase may be longer than the usual surroundings.
+    longest = max([len(r.pattern.split()) for r in rules if r.phrase], default=0)
+    before, after = max(BEFORE, longest), max(AFTER, longest)
 
     def around(i):
-        near = F.transform(
-            F.sequence(F.greatest(i - BEFORE, first), F.least(i + AFTER, last)),
-            lambda k: F.when(k == i, F.concat(F.lit("|"), F.get(parts, k))).otherwise(F.get(parts, k)),
-        )
-        return F.struct((i - first).cast("bigint").alias("position"), near.alias("words"))
+        start = F.greatest(i - before, first)
+        return F.struct(
+            (i - first).cast("bigint").alias("position"), F.get(parts, i).alias("anchor"),
+            (i - start).alias("lead"), F.slice(parts, start + 1, i - start + 1 + after).alias("words"))
 
-    places = F.filter(F.sequence(first, last), lambda i: F.get(parts, i).isin(*ANCHORS))
-    return F.transform(places, around)
+    places = F.filter(F.sequence(first, F.size(parts) - 1), lambda i: F.get(parts, i).isin(*keywords))
+    return F.filter(F.transform(places, around), lambda c: F.arrays_overlap(c["words"], near[c["anchor"]]))
 
 
 def scan_licenses(docs: DataFrame, signatures: Sequence[Signature] | None = None,
@@ -160,29 +230,31 @@ def scan_licenses(docs: DataFrame, signatures: Sequence[Signature] | None = None
     spark = docs.sparkSession
     split = docs.select(F.col(id_col).alias("id"),
                         F.split(ascii_lower(F.col(text_col)), BETWEEN_WORDS).alias("parts"))
-    held = F.arrays_overlap("parts", F.array(*map(F.lit, ANCHORS)))
     first = F.when(F.element_at("parts", 1) == "", 1).otherwise(0)
     texts = stored(
         split.select(
             "id", F.monotonically_increasing_id().alias("row"),
             word_count(F.col("parts")).cast("bigint").alias("n_words"),
-            F.when(held, _contexts(F.col("parts"), first)).alias("contexts"),
+            _contexts(F.col("parts"), first, rules).alias("contexts"),
         ),
         "license-contexts",
     )
-    keywords = sorted({r.keyword for r in rules})
     places = texts.select("row", F.inline("contexts")).select(
-        "row", "position", F.concat(F.lit(" "), F.array_join("words", " "), F.lit(" ")).alias("text"),
-        F.explode(F.array_intersect(F.transform("words", lambda w: F.ltrim(w, F.lit("|"))),
-                                    F.array(*map(F.lit, keywords)))).alias("keyword"),
+        "row", "position", "anchor", "words",
+        F.concat(F.lit(" "), F.array_join(F.concat(
+            F.slice("words", F.lit(1), F.col("lead")),
+            F.array(F.concat(F.lit("|"), "anchor")),
+            F.slice("words", F.col("lead") + 2, F.size("words")),
+        ), " "), F.lit(" ")).alias("text"),
     )
-    match = F.expr("regexp_extract(text, concat('(?<= )(?:', pattern, ')(?= )'), 0)")
+    match = F.expr("regexp_extract(text, concat('(?<= )', given, '(', pattern, ')(?= )'), 1)")
 
     def spaces(text):
         return F.length(text) - F.length(F.replace(text, F.lit(" "), F.lit("")))
 
     found = (
-        places.join(F.broadcast(_signature_table(spark, rules)), "keyword")
+        places.join(F.broadcast(_signature_table(spark, rules)), "anchor")
+        .where(F.arrays_overlap("words", "keyword"))
         .withColumn("match", match).where("match <> ''")
         .withColumn("lead", F.substring_index("match", "|", 1))
         .withColumn("start", F.col("position") - spaces(F.col("lead")))

@@ -130,6 +130,31 @@ def test_license_places_and_labels(docs_of):
     assert found[2].n_words == 0 and found[4].labels == ""
 
 
+def test_common_license_notices_are_labelled(docs_of):
+    notices = {
+        "Licensed under MIT": "mit",
+        "Licensed under Apache 2.0": "apache-2",
+        "released under GPLv3": "gpl-3",
+        "the MIT and Apache licenses": "apache,mit",
+        "Licensed under MIT or Apache-2.0.": "apache-2,mit",
+        "CC0 1.0": "cc0",
+        "Permission is hereby granted, free of charge, to any person": "free,mit",
+        "Redistribution and use in source and binary forms, with or without": "bsd",
+        "under the GNU General Public License as published by the Free Software Foundation, either version 3": "gpl-3",
+        "The FreeBSD license": "bsd-2-clause",
+        "Ein Zug mit Apache und BSD": "",
+        "published by MIT Press": "",
+    }
+    rows = [(i, text, "a") for i, text in enumerate(notices)]
+    long = " ".join(f"w{i}" for i in range(40))
+    rows.append((100, f"x {long} y", "a"))
+    phrases = [licenses.phrase_signature("free of charge", "free"), licenses.phrase_signature(long, "long")]
+    found = {r.doc_id: r for r in licenses.license_summary(docs_of(rows), phrases).collect()}
+    assert {text: found[i].labels for i, text, _ in rows[:-1]} == notices
+    assert (found[6].base_labels, found[6].first_word) == ("free", 4)
+    assert (found[100].base_labels, found[100].first_word) == ("long", 1)
+
+
 def test_quality_figures_of_repeated_words(docs_of):
     eight = " ".join(f"w{i}" for i in range(8))
     rows = [(1, f"{eight} x {eight}", "a"), (2, None, "a"), (3, "a b\na b\n \n", "a"), (4, "z " * 40, "a")]

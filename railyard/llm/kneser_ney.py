@@ -7,15 +7,16 @@ document holds.  Documents are then scored against these probabilities in
 shards of fixed size: each shard is broadcast in turn and every document adds up
 what the shard knows, so neither texts nor their n-grams are shuffled for it.
 
-Texts differ a lot in perplexity between languages, so each language has its own
-threshold, a quantile over trusted texts that the model was not trained on.
+Texts differ a lot in perplexity between languages, and short texts vary more than
+long ones, so each language and length band has its own threshold, a quantile over
+trusted texts that the model was not trained on.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from railyard.llm.tables import stored
@@ -24,6 +25,7 @@ ORDER = 5
 BITS = 12
 SHARD_GRAMS = 4_000_000
 SLICE_CHARS = 1 << 21
+BAND_TEXTS = 100
 
 
 def packed_grams(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -190,12 +192,14 @@ def classify_quality(docs: DataFrame, trusted_ids: DataFrame, id_col: str = "doc
     """One row per document: id, lang, n_chars, perplexity, threshold, kept.
 
     ``trusted_ids`` (one column) names the trusted documents.  Four fifths of
-    them, by a hash, train the model; the others set each language's threshold,
-    which the share ``quantile`` of them stays within.  Where so few are held
-    out that the threshold would refuse more than that of all trusted texts, it
-    is raised to theirs.  A language without any takes the threshold of all
-    languages together.  Documents without text are
-    not kept; without trusted documents all others are.
+    them, by a hash, train the model; the others set the threshold of each
+    language and length band (lengths within a factor of four), which the share
+    ``quantile`` of them stays within.  Where so few are held out that the
+    threshold would refuse more than that of all trusted texts, it is raised to
+    theirs.  A band with fewer than ``BAND_TEXTS`` trusted texts takes the
+    threshold of the next shorter band that has them, else that of its language,
+    and a language without any that of all languages together.  Documents
+    without text are not kept; without trusted documents all others are.
     """
     key = trusted_ids.columns[0]
     named = trusted_ids.select(F.col(key).alias("_trusted")).where("_trusted is not null").distinct()
@@ -205,14 +209,22 @@ def classify_quality(docs: DataFrame, trusted_ids: DataFrame, id_col: str = "doc
     wanted = stored(gram_counts(docs.select(text_col)).select("gram"), "grams")
     rated = perplexities(docs, stored(gram_probabilities(trusted, wanted), "probabilities"), id_col, text_col)
     languages = docs.groupBy(F.col(id_col).alias("_id")).agg(F.min(lang_col).alias("lang"))
-    rated = stored(rated.join(languages, F.col("id").eqNullSafe(F.col("_id"))).drop("_id"), "perplexities")
+    band = F.floor(F.log2("n_chars") / 2).alias("band")
+    rated = stored(rated.join(languages, F.col("id").eqNullSafe(F.col("_id"))).select(*rated.columns, "lang", band),
+                   "perplexities")
     judges = rated.join(named, F.col("id") == F.col("_trusted"))
     limit = F.greatest(F.percentile_approx(F.when(held, F.col("perplexity")), quantile, 10_000),
                        F.percentile_approx("perplexity", quantile, 10_000))
     overall = judges.agg(limit).first()[0]
     limits = judges.groupBy(F.col("lang").alias("_lang")).agg(limit.alias("own"))
-    threshold = F.coalesce("own", F.lit(float("inf") if overall is None else overall))
-    return rated.join(limits, F.col("lang").eqNullSafe(F.col("_lang")), "left").select(
+    bands = judges.groupBy(F.col("lang").alias("_band_lang"), F.col("band").alias("_band")).agg(
+        limit.alias("near"), F.count("perplexity").alias("texts")).where(F.col("texts") >= BAND_TEXTS)
+    longer = F.lead("_band", 1, 64).over(Window.partitionBy("_band_lang").orderBy("_band"))
+    bands = bands.withColumn("_until", longer)
+    threshold = F.coalesce("near", "own", F.lit(float("inf") if overall is None else overall))
+    alike = F.col("lang").eqNullSafe(F.col("_band_lang")) & (
+        F.col("band") >= F.col("_band")) & (F.col("band") < F.col("_until"))
+    return rated.join(limits, F.col("lang").eqNullSafe(F.col("_lang")), "left").join(bands, alike, "left").select(
         F.col("id").alias(id_col), "lang", "n_chars", "perplexity", threshold.alias("threshold"),
         F.coalesce(F.col("perplexity") <= threshold, F.lit(False)).alias("kept"),
     )

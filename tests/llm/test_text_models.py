@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 from railyard.llm import kneser_ney, toxicity
 
 
@@ -30,3 +32,16 @@ def test_perplexity_tells_trusted_language_from_noise(spark):
     assert not found[100].kept and found[100].perplexity > 5 * found[7].perplexity
     assert found[101].perplexity is None and not found[101].kept and not found[102].kept
     assert all(found[i].kept for i in range(40))
+
+
+def test_short_trusted_texts_do_not_loosen_the_limit_of_long_ones(spark):
+    rnd = random.Random(5)
+    words = "the slow train leaves the old station in the early morning rain".split()
+    rows = [(i, " ".join(rnd.choice(words) for _ in range(60)), "en") for i in range(300)]
+    rows += [(1000 + i, "".join(rnd.choice("bcdfghjkpqxz") for _ in range(8)), "en") for i in range(150)]
+    half = " ".join(rnd.choice(words) + " " + "".join(rnd.choice("bcdfghjkpqxz") for _ in range(3)) for _ in range(40))
+    docs = spark.createDataFrame([*rows, (5000, half, "en")], "doc_id bigint, text string, lang string")
+    trusted = docs.where("doc_id < 5000").select("doc_id")
+    found = {r.doc_id: r for r in kneser_ney.classify_quality(docs, trusted).collect()}
+    assert found[1000].threshold > found[5000].perplexity > found[0].threshold
+    assert not found[5000].kept and sum(found[i].kept for i in range(300)) > 290

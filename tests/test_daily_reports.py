@@ -7,6 +7,7 @@ import json
 
 from railyard.operators import alert_history, dated, delays, quality
 from railyard.operators import realtime as rt
+from railyard.plans import dated_jobs
 
 WIDE = ("snapshot_id bigint, fetched_at timestamp, trip_id string, trip_start_date string, stop_id string, "
         "stop_sequence int, arrival_delay int, departure_delay int, entity_pos int, update_pos int")
@@ -89,3 +90,22 @@ def test_reference_audit_counts_rows_and_keeps_seven_keys(spark):
     assert found["realtime_stop_updates", "trip_id"] == (4, 2, 1)
     assert found["realtime_stop_updates", "stop_id"] == (3, 3, 2)
     assert found["realtime_alert_texts", "snapshot_id,alert_id"] == (0, 0, 0)
+
+
+def test_transfer_job_reports_the_share_of_rules_met_at_least_once(spark, monkeypatch, caplog):
+    tables = {
+        "transfers": (["from_stop_id", "to_stop_id", "min_transfer_time"],
+                      [("a", "b", "60"), ("a", "c", "60"), ("nowhere", "b", "60")]),
+        "stop_times": (["trip_id", "stop_id", "arrival_time", "departure_time"],
+                       [("t", "a", "8:00:00", "8:00:00"), ("u", "b", "8:05:00", "8:05:00"),
+                        ("u", "c", "7:00:00", "7:00:00")]),
+        "trips": (["trip_id", "service_id"], [("t", "s"), ("u", "s")]),
+    }
+    monkeypatch.setattr(dated_jobs, "cleaned", lambda _, root, name: spark.createDataFrame(
+        tables[name][1], [*tables[name][0]]))
+    monkeypatch.setattr(dated_jobs, "service_dates", lambda *_: spark.createDataFrame(
+        [("s", dt.date(2025, 3, 10))], "service_id string, service_date date"))
+    found = {(r.from_stop_id, r.to_stop_id): (r.n_arrivals, r.n_met)
+             for r in dated_jobs.transfer_feasibility(spark, "").collect()}
+    assert found == {("a", "b"): (1, 1), ("a", "c"): (1, 0), ("nowhere", "b"): (0, 0)}
+    assert "met at least once: 0.5" in caplog.text

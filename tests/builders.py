@@ -1,7 +1,9 @@
-"""Build small timetable tables for tests from dictionaries of the columns they set."""
+"""Test tables: small timetable tables built from dictionaries, and the folders of the large ones."""
 
 from __future__ import annotations
 
+import os
+
 from railyard.functions.cleaning import clean_frame
 from railyard.schemas import TABLES
 
@@ -11,3 +13,8 @@ def frame(spark, table, rows, distinct=True):
     full = [tuple(r.get(c) for c in cols) for r in rows]
     df = clean_frame(spark.createDataFrame(full, TABLES[table].string_schema))
     return df.distinct() if distinct else df
+
+
+def data_dir(sf: str) -> str:
+    """Folder of one scale of the test tables, under TEST_DATA_DIR."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], sf)

@@ -8,11 +8,6 @@ import pytest
 from railyard.session import build_session
 
 
-def data_dir(sf: str) -> str:
-    """Folder of one scale of the test tables, under TEST_DATA_DIR."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], sf)
-
-
 @pytest.fixture(scope="session")
 def spark():
     scratch = tempfile.mkdtemp(prefix="railyard-tests-")

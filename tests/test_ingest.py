@@ -7,8 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from builders import frame
-from conftest import data_dir
+from builders import data_dir, frame
 from oracle import normalise
 from railyard.operators import realtime as rt
 from railyard.plans import realtime_jobs as jobs

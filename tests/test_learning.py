@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from builders import data_dir
 from railyard.operators import delays, learning, realtime as rt
 from railyard.plans import realtime_jobs as jobs
 

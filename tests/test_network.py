@@ -7,8 +7,7 @@ from collections import deque
 import numpy as np
 import pytest
 
-from builders import frame
-from conftest import data_dir
+from builders import data_dir, frame
 from railyard.operators import network as nw
 from railyard.operators.schedule import ordered_calls
 from railyard.plans import network_jobs as jobs

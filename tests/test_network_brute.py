@@ -7,7 +7,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from builders import data_dir
 from railyard.operators.schedule import service_dates
 from railyard.plans import network_jobs as jobs
 from railyard.sources.gtfs import cleaned

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from builders import data_dir
 from oracle import normalise
 from railyard.operators import realtime as rt
 from railyard.operators import timetable as q

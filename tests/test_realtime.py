@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import realtime_reference as ref
-from conftest import data_dir
+from builders import data_dir
 from oracle import normalise
 from railyard.operators import delays, realtime as rt
 from railyard.plans import realtime_jobs as jobs

@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 import realtime_reference as ref
-from conftest import data_dir
+from builders import data_dir
 from oracle import normalise
 from railyard.functions.labels import CAUSE_LABELS, EFFECT_LABELS
 from railyard.plans import realtime_jobs as jobs

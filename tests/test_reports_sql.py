@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from conftest import data_dir
+from builders import data_dir
 from oracle import assert_same
 from railyard.operators import dated, quality, schedule
 from railyard.plans import dated_jobs, quality_jobs, schedule_jobs

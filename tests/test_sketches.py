@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from builders import data_dir
 from railyard.plans import network_jobs as jobs
 from railyard.sources.gtfs import cleaned
 

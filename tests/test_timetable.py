@@ -7,8 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from builders import frame
-from conftest import data_dir
+from builders import data_dir, frame
 from oracle import assert_same
 from railyard.functions.cleaning import clean_frame
 from railyard.operators import timetable as q

@@ -1,7 +1,8 @@
 """Corpus jobs: each applies one operator to a folder of Parquet tables.
 
 The folder holds ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id,
-quality, toxic) and ``pages`` (page_id, url, html).
+quality, toxic), ``pages`` (page_id, url, html) and ``embeddings`` (vec_id,
+embedding).
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from railyard.llm import (
     byte_bpe,
     digest_tree,
+    html_text,
     kneser_ney,
     licenses,
     mixture,
@@ -22,6 +24,7 @@ from railyard.llm import (
     toxicity,
     url_filter,
     warc,
+    whitening,
 )
 from railyard.llm.tables import shared_path
 
@@ -130,3 +133,18 @@ def perplexity_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Perplexity of every document under a model of all texts labelled good, and its verdict."""
     good = _table(spark, folder, "labels").where("quality = 1").select("doc_id")
     return kneser_ney.classify_quality(_table(spark, folder, "documents"), good)
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every page, with weights learned from pages that mark their content."""
+    pages = _table(spark, folder, "pages")
+    return html_text.extract_text(pages, html_text.learn_weights(pages))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Whitened coordinates of every usable embedding on its 16 strongest components.
+
+    A deviation too large for a long is null.
+    """
+    found = whitening.whiten(_table(spark, folder, "embeddings"), components=16, scale=64.0, offset=1_000_000)
+    return found.withColumn("deviation", F.col("deviation").try_cast("bigint"))

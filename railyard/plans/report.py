@@ -1,9 +1,8 @@
 """The five timetable questions as one job over an imported feed.
 
-The feed is first imported (``plans.feed_import``: typed, checked tables and
-the per-table report), then the questions run over the imported tables.  For a
-table that the import refuses for key or required-field violations, they read
-the cleaned cells instead, so every question is still answered.  Every answer is a top-k or a three-row breakdown,
+The tables that the questions read are first imported (``plans.feed_import``), then
+the questions run over the typed rows.  These are there for refused tables too, so
+every question is answered.  Every answer is a top-k or a three-row breakdown,
 so the one-partition ranking windows below see at most ten rows each.  The
 answers are stacked into one long table:
 ``question``, ``rank`` (1 = first row of that answer), ``item`` (the hour,
@@ -19,10 +18,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from railyard.operators import timetable as q
-from railyard.plans.feed_import import import_feed, read_imported
-from railyard.schemas import FEED_TABLES
+from railyard.plans.feed_import import import_feed, read_checked
 from railyard.session import checkpoint_root
-from railyard.sources.gtfs import cleaned, read_table
+from railyard.sources.gtfs import read_table
+
+READ_TABLES = ("stop_times", "stops", "trips", "routes", "calendar_dates")
 
 
 def _stack(name: str, df: DataFrame, order: list, item, first, second=None) -> DataFrame:
@@ -66,15 +66,10 @@ def question_report(tables: dict[str, DataFrame]) -> DataFrame:
 def timetable_question_report(spark: SparkSession, root: str) -> DataFrame:
     """Import the feed under ``root`` into a fresh folder, then answer the five questions."""
     out_root = os.path.join(checkpoint_root(spark), f"report-{uuid.uuid4().hex}")
-    names = [n for n in FEED_TABLES if n != "feed_info"]
-    report = import_feed({n: read_table(spark, root, n) for n in names}, out_root)
-    imported = {r.table_name for r in report.where("written").collect()}
+    import_feed({n: read_table(spark, root, n) for n in READ_TABLES}, out_root, READ_TABLES)
 
     def table(name: str) -> DataFrame:
-        if name not in imported:
-            return cleaned(spark, root, name)
-        rows = read_imported(spark, out_root, name)
+        rows = read_checked(spark, out_root, name)
         return rows.select(*[F.col(c).cast("string") for c in rows.columns])
 
-    return question_report({n: table(n) for n in
-                            ("stop_times", "stops", "trips", "routes", "calendar_dates")})
+    return question_report({n: table(n) for n in READ_TABLES})

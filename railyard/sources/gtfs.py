@@ -36,7 +36,7 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """
     spec = TABLES[name]
     path = os.path.join(root, f"{name}.parquet")
-    if not _exists(spark, path):
+    if not path_exists(spark, path):
         return spark.createDataFrame([], spec.string_schema)
     return conform_columns(spark.read.parquet(path), spec)
 
@@ -53,28 +53,25 @@ def cleaned(spark: SparkSession, root: str, name: str, distinct: bool = True) ->
 
 
 def read_csv_table(
-    spark: SparkSession, path: str, name: str, multi_line: bool = True,
-    keep: tuple[str, ...] = (),
+    spark: SparkSession, path: str, name: str, keep: tuple[str, ...] = (),
 ) -> tuple[DataFrame, list[str]]:
     """Read one GTFS CSV file by header name.
 
     Returns the conformed string table and the declared columns the file does
     not have.  The file is read with standard CSV quoting (a quote inside a
-    quoted value is doubled) and an optional byte-order mark.  ``multi_line``
-    keeps quoted line breaks inside one cell; it makes each file one input
-    split, so turn it off for very large files known to hold no line breaks.
-    ``keep`` names extra columns to carry along (for example a line number
+    quoted value is doubled) and an optional byte-order mark.  A file in which
+    some cell spans lines is read as a whole, any other one in parallel.  ``keep`` names extra columns to carry along (for example a line number
     added upstream).  A missing file gives an empty table and all columns
     absent.
     """
     spec = TABLES[name]
-    if not _exists(spark, path):
+    if not path_exists(spark, path):
         return spark.createDataFrame([], spec.string_schema), list(spec.columns)
     raw = (
         spark.read.option("header", True)
         .option("escape", '"')
         .option("quote", '"')
-        .option("multiLine", multi_line)
+        .option("multiLine", cells_span_lines(spark, path))
         .option("encoding", "UTF-8")
         .option("mode", "PERMISSIVE")
         .option("ignoreLeadingWhiteSpace", False)
@@ -100,23 +97,34 @@ def _with_absent(df: DataFrame, spec: TableSpec, absent: list[str]) -> DataFrame
     return df.select(*spec.columns, *extras)
 
 
-# The largest files hold codes and times only, so no cell spans lines and they can be split.
-SPLIT_FILES = ("stop_times", "calendar_dates")
+def cells_span_lines(spark: SparkSession, path: str) -> bool:
+    """Whether a quoted cell of a CSV file holds a line break.
+
+    Quotes inside a cell are doubled, so a line has an odd number of them exactly
+    where a cell is left open at its end or was open at its start.  The lines are
+    counted in parallel.
+    """
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
+    return not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
 
 
 def read_csv_feed(spark: SparkSession, folder: str) -> dict[str, tuple[DataFrame, list[str]]]:
-    """Read every declared table of a GTFS feed folder (``<table>.txt`` files).
+    """Read every declared table of a GTFS feed folder (``<table>.txt`` files)."""
+    return {name: read_csv_table(spark, os.path.join(folder, f"{name}.txt"), name) for name in TABLES}
 
-    ``SPLIT_FILES`` are read in parallel; in the others a quoted cell may span lines.
-    """
-    return {
-        name: read_csv_table(spark, os.path.join(folder, f"{name}.txt"), name, name not in SPLIT_FILES)
-        for name in TABLES
-    }
+
+def _file_system(spark: SparkSession, path: str):
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    files, at = _file_system(spark, path)
+    return bool(files.exists(at))
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hadoop_path))
+def publish_folder(spark: SparkSession, written: str, final: str) -> None:
+    """Give a folder that this run has written its final name, in one step."""
+    files, source = _file_system(spark, written)
+    if not files.rename(source, _file_system(spark, final)[1]):
+        raise OSError(f"cannot publish {final}")

@@ -13,10 +13,16 @@ from railyard.operators import realtime as rt
 from railyard.plans import realtime_jobs as jobs
 from railyard.operators import quality
 from railyard.plans import report
-from railyard.plans.feed_import import import_csv_feed, import_feed, read_imported
-from railyard.schemas import POLL_SCHEMA
+from railyard.plans.feed_import import (
+    csv_feed_columns,
+    import_csv_feed,
+    import_feed,
+    read_checked,
+    read_imported,
+)
+from railyard.schemas import POLL_SCHEMA, TABLES
 from railyard.sources import history
-from railyard.sources.gtfs import cleaned, read_csv_table
+from railyard.sources.gtfs import cells_span_lines, cleaned, read_csv_table
 from railyard.sources.polls import read_polls
 from railyard.streaming import analytics, ingest
 
@@ -99,8 +105,8 @@ def test_feed_import_refuses_faulty_tables(spark, scratch_dir):
         "agency": frame(spark, "agency", [{"agency_id": "A", "agency_name": "N",
                                            "agency_url": "u", "agency_timezone": "UTC"}]),
         "routes": frame(spark, "routes", [{"route_id": "R1", "agency_id": "A", "route_type": "2"},
-                                          {"route_id": "R2", "agency_id": "ZZ", "route_type": "x"}]),
-        "trips": frame(spark, "trips", [{"trip_id": "T1", "route_id": "R1", "service_id": "S"},
+                                          {"route_id": "R2", "agency_id": "ZZ", "route_type": "3"}]),
+        "trips": frame(spark, "trips", [{"trip_id": "T1", "route_id": "R1", "service_id": "S", "direction_id": "x"},
                                         {"trip_id": "T2", "service_id": "S"}]),
         "stop_times": frame(spark, "stop_times", [
             {"trip_id": "T1", "stop_sequence": "1", "departure_time": "08:00:00"},
@@ -110,7 +116,8 @@ def test_feed_import_refuses_faulty_tables(spark, scratch_dir):
     report = {r.table_name: r for r in import_feed(tables, out).collect()}
     assert report["trips"].null_violations == 1 and not report["trips"].written
     assert report["stop_times"].key_violations == 1 and not report["stop_times"].written
-    assert report["routes"].written and report["routes"].bad_values == 1
+    assert report["routes"].written and report["routes"].bad_values == 0
+    assert report["trips"].bad_values == 1
     assert report["routes"].orphans == 1
     assert report["feed_info"].written and report["feed_info"].rows_read == 0
     assert read_imported(spark, out, "routes").where("route_type = 2").count() == 1
@@ -227,6 +234,46 @@ def test_csv_folder_becomes_typed_tables(spark, scratch_dir):
     assert found["stop_times"].orphans == 2
 
 
+def test_import_checks_the_typed_rows(spark, scratch_dir):
+    # Made-up faults: a sequence that is no number, and two spellings of one exception type.
+    tables = {
+        "stop_times": frame(spark, "stop_times", [{"trip_id": "T1", "stop_sequence": "x"},
+                                                  {"trip_id": "T1", "stop_sequence": "1"}]),
+        "calendar_dates": frame(spark, "calendar_dates", [
+            {"service_id": "S", "date": "20250101", "exception_type": t} for t in ("1", "01", " 1 ")], distinct=False),
+    }
+    out = os.path.join(scratch_dir, "feed")
+    report = {r.table_name: r for r in import_feed(tables, out).collect()}
+    calls, dates = report["stop_times"], report["calendar_dates"]
+    assert (calls.null_violations, calls.bad_values, calls.written) == (1, 1, False)
+    assert (dates.rows_read, dates.rows_distinct, dates.key_violations, dates.written) == (3, 1, 0, True)
+    assert read_checked(spark, out, "stop_times").count() == 2
+    with pytest.raises(FileExistsError):
+        import_feed(tables, out)
+
+
+def test_csv_import_keeps_line_breaks_and_reports_each_column(spark, scratch_dir):
+    folder = os.path.join(scratch_dir, "feed")
+    os.mkdir(folder)
+    # Made-up call with a headsign over two lines.
+    with open(os.path.join(folder, "stop_times.txt"), "w", encoding="utf-8") as out:
+        out.write('\ufeffstop_headsign,x_note,stop_sequence,trip_id\n"North\n""South""",1,1,T1\n,2,02,T1\n,3,2,T1\n')
+    with open(os.path.join(folder, "stops.txt"), "w", encoding="utf-8") as out:
+        out.write('stop_id,stop_name,stop_lat\nA,"Gare ""A""",1.50\nB,,1.5\nA,again,\n')
+    assert cells_span_lines(spark, os.path.join(folder, "stop_times.txt"))
+    assert not cells_span_lines(spark, os.path.join(folder, "stops.txt"))
+    store = os.path.join(scratch_dir, "typed")
+    found = {(r.table_name, r.column_name): tuple(r)[2:] for r in csv_feed_columns(spark, folder, store).collect()}
+    assert len(found) == sum(len(t.columns) for t in TABLES.values())
+    assert found["stop_times", "stop_headsign"] == (True, True, 2, 1, 1)
+    assert found["stop_times", "stop_sequence"] == (True, True, 2, 2, 2)
+    assert found["stop_times", "stop_id"] == (True, True, 2, 0, 0)
+    assert found["stops", "stop_lat"] == (True, False, 3, 2, 1)
+    assert found["feed_info", "feed_id"] == (False, True, 0, 0, 0)
+    headsigns = {r.stop_headsign for r in read_imported(spark, store, "stop_times").collect()}
+    assert headsigns == {'North\n"South"', None}
+
+
 def test_questions_over_the_imported_feed_equal_those_over_cleaned_tables(spark):
     root = data_dir("sf0.001")
     names = ("stop_times", "stops", "trips", "routes", "calendar_dates")

@@ -157,9 +157,9 @@ def stop_updates_wide(parsed_valid: DataFrame) -> DataFrame:
     )
 
 
-def stop_updates(parsed_valid: DataFrame) -> DataFrame:
-    """One row per stop time update of each stored poll."""
-    return stop_updates_wide(parsed_valid).select(*STOP_UPDATE_COLUMNS)
+def stop_updates(parsed_valid: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """One row per stop time update of each stored poll; ``keep`` may name ``fetched_at``."""
+    return stop_updates_wide(parsed_valid).select(*STOP_UPDATE_COLUMNS, *keep)
 
 
 # --------------------------------------------------------------- alert feed
@@ -194,12 +194,12 @@ def alerts_wide(parsed_valid: DataFrame) -> DataFrame:
     )
 
 
-def alerts(parsed_valid: DataFrame) -> DataFrame:
-    """One row per alert entity of each stored poll."""
-    return alerts_wide(parsed_valid).select("snapshot_id", "alert_id", "cause", "effect")
+def alerts(parsed_valid: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """One row per alert entity of each stored poll; ``keep`` may name ``fetched_at``, as below."""
+    return alerts_wide(parsed_valid).select("snapshot_id", "alert_id", "cause", "effect", *keep)
 
 
-def alert_texts(parsed_valid: DataFrame) -> DataFrame:
+def alert_texts(parsed_valid: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Header, description and link translations, one row per field and language."""
     fields = F.array(
         F.struct(F.lit("header").alias("field_name"),
@@ -209,23 +209,24 @@ def alert_texts(parsed_valid: DataFrame) -> DataFrame:
         F.struct(F.lit("url").alias("field_name"), F.col("e.alert.url.translation").alias("tr")),
     )
     per_field = _alert_entities(parsed_valid).select(
-        "snapshot_id", F.col("e.id").alias("alert_id"), F.inline(fields)
+        "snapshot_id", F.col("e.id").alias("alert_id"), *keep, F.inline(fields)
     )
     return per_field.select(
-        "snapshot_id", "alert_id", "field_name", F.explode("tr").alias("t")
+        "snapshot_id", "alert_id", "field_name", *keep, F.explode("tr").alias("t")
     ).select(
         "snapshot_id",
         "alert_id",
         "field_name",
         F.col("t.language").alias("language"),
         F.col("t.text").alias("text_value"),
+        *keep,
     )
 
 
-def alert_entities(parsed_valid: DataFrame) -> DataFrame:
+def alert_entities(parsed_valid: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per agency, route, stop or trip an alert says it affects."""
     return _alert_entities(parsed_valid).select(
-        "snapshot_id", F.col("e.id").alias("alert_id"),
+        "snapshot_id", F.col("e.id").alias("alert_id"), *keep,
         F.explode("e.alert.informedEntity").alias("ie"),
     ).select(
         "snapshot_id",
@@ -234,19 +235,21 @@ def alert_entities(parsed_valid: DataFrame) -> DataFrame:
         F.col("ie.routeId").alias("route_id"),
         F.col("ie.stopId").alias("stop_id"),
         F.col("ie.trip.tripId").alias("trip_id"),
+        *keep,
     )
 
 
-def alert_periods(parsed_valid: DataFrame) -> DataFrame:
+def alert_periods(parsed_valid: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per active period; a missing bound stays NULL."""
     return _alert_entities(parsed_valid).select(
-        "snapshot_id", F.col("e.id").alias("alert_id"),
+        "snapshot_id", F.col("e.id").alias("alert_id"), *keep,
         F.explode("e.alert.activePeriod").alias("p"),
     ).select(
         "snapshot_id",
         "alert_id",
         epoch_value(F.col("p.start")).alias("start_time"),
         epoch_value(F.col("p.end")).alias("end_time"),
+        *keep,
     )
 
 

@@ -147,6 +147,21 @@ HISTORY_KEYS: tuple[tuple[str, tuple[str, ...], str, tuple[str, ...]], ...] = (
     ("alert_periods", ("snapshot_id", "alert_id"), "alerts", ("snapshot_id", "alert_id")),
 )
 
+# Tables of the realtime history as a database holds them.
+HISTORY_TABLES: dict[str, str] = {
+    "realtime_snapshots": "snapshot_id bigint, fetched_at timestamp, feed_timestamp bigint",
+    "realtime_stop_updates": (
+        "snapshot_id bigint, trip_id string, trip_start_time string, trip_start_date string, stop_id string, "
+        "stop_sequence int, schedule_relationship int, arrival_time bigint, arrival_delay int, "
+        "departure_time bigint, departure_delay int"),
+    "realtime_alert_snapshots": "snapshot_id bigint, fetched_at timestamp, feed_timestamp bigint",
+    "realtime_alerts": "snapshot_id bigint, alert_id string, cause int, effect int",
+    "realtime_alert_texts": "snapshot_id bigint, alert_id string, field_name string, language string, text_value string",
+    "realtime_alert_entities": (
+        "snapshot_id bigint, alert_id string, agency_id string, route_id string, stop_id string, trip_id string"),
+    "realtime_alert_periods": "snapshot_id bigint, alert_id string, start_time bigint, end_time bigint",
+}
+
 # Landed realtime polls: one row per fetched document.
 POLL_SCHEMA = T.StructType(
     [

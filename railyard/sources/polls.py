@@ -41,30 +41,37 @@ def feed_timezone(spark: SparkSession, root: str) -> str:
     return zones[0]
 
 
+# <epoch_millis>.json, or <poll_id>-<epoch_micros>.json; a number before the ending tells deliveries apart.
+DOCUMENT_NAME = r"([0-9]+)(?:-([0-9]+))?(?:\.[0-9]+)?\.json$"
+
+
 def _stamped(raw: DataFrame) -> DataFrame:
-    """Poll rows from whole-file text: identity and fetch time from the ``<epoch_millis>.json`` name."""
+    """Poll rows from whole-file text: identity and fetch time from the file's name."""
     name = F.col("_metadata.file_name")
-    millis = F.regexp_extract(name, r"([0-9]+)\.json$", 1)
+    first, micros = (F.regexp_extract(name, DOCUMENT_NAME, i).try_cast("bigint") for i in (1, 2))
     return raw.select(
-        F.when(millis != "", millis.try_cast("bigint")).alias("poll_id"),
+        first.alias("poll_id"),
         F.col("_metadata.file_path").alias("file_name"),
-        F.timestamp_millis(F.when(millis != "", millis.try_cast("bigint"))).alias("fetched_at"),
+        F.coalesce(F.timestamp_micros(micros), F.timestamp_millis(first)).alias("fetched_at"),
         F.col("_metadata.file_modification_time").alias("landed_at"),
         F.col("value").alias("body"),
     )
 
 
-def read_landed_documents(spark: SparkSession, folder: str, stream: bool = False) -> DataFrame:
-    """Landed poll documents, one JSON file per fetch named ``<epoch_millis>.json``.
+def read_landed_documents(spark: SparkSession, folder: str, stream: bool = False,
+                          max_files_per_trigger: int | None = None) -> DataFrame:
+    """Landed poll documents, one JSON file per fetch.
 
-    Each file is read whole (``wholetext``), so a document spanning several
-    lines stays one poll.  The poll id and fetch time come from the file name
-    and the landing time from the file's modification time.  With
-    ``stream=True`` the folder is read as a file stream, oldest files first.
+    A file is named by its fetch time, ``<epoch_millis>.json``, or by an id of its
+    own and the time, ``<poll_id>-<epoch_micros>.json``.  Each file is read whole
+    (``wholetext``), so a document spanning several lines stays one poll.  The
+    landing time is the file's modification time.  With ``stream=True`` the folder
+    is read as a file stream, oldest files first.
     """
+    # wholetext must be passed to text() itself; its default would override an option.
     if stream:
-        # wholetext must be passed to text() itself; its default would override an option.
-        raw = spark.readStream.option("latestFirst", False).text(folder, wholetext=True)
-    else:
-        raw = spark.read.text(folder, wholetext=True)
-    return _stamped(raw)
+        reader = spark.readStream.option("latestFirst", False)
+        if max_files_per_trigger:
+            reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+        return _stamped(reader.text(folder, wholetext=True))
+    return _stamped(spark.read.text(folder, wholetext=True))

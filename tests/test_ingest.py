@@ -286,3 +286,34 @@ def test_history_rows_without_their_alert_are_reported(spark):
     texts = spark.createDataFrame([(1, "a"), (1, "b"), (1, "b"), (1, None)], "snapshot_id bigint, alert_id string")
     found = quality.history_key_orphans({"alerts": alerts, "alert_texts": texts})
     assert rows(found) == [("alert_texts", "snapshot_id|alert_id", "1|b", 2)]
+
+
+def test_raw_documents_of_both_feeds_stream_into_one_store(spark, scratch_dir):
+    # Made-up documents, one over two lines and one that is no JSON.
+    trip = '{"entity": [{"tripUpdate": {"trip": {"tripId": "T"},\n "stopTimeUpdate": [{"stopId": "A"}, {"stopId": "B"}]}}]}'
+    alert = '{"header": {"timestamp": 5}, "entity": [{"id": "a", "alert": {"activePeriod": [{"start": 1}]}}]}'
+    phases = [
+        {"trip_updates": {"1-1741000000000001.json": trip, "2-1741000060000000.json": "{}"},
+         "alerts": {"1-1741000000000000.json": alert}},
+        {"trip_updates": {"1-1741000000000001.2.json": trip, "3-1741000120000000.json": "{\n"},
+         "alerts": {"1741000180000.json": alert}},
+    ]
+    store = os.path.join(scratch_dir, "store")
+    for phase in phases:
+        running = []
+        for feed, documents in phase.items():
+            folder = os.path.join(scratch_dir, feed)
+            os.makedirs(folder, exist_ok=True)
+            for name, body in documents.items():
+                with open(os.path.join(folder, name), "w", encoding="utf-8") as out:
+                    out.write(body)
+            running.append(ingest.start_document_ingest(
+                spark, folder, feed, store, os.path.join(scratch_dir, f"ck-{feed}"), max_files_per_trigger=1))
+        for query in running:
+            query.awaitTermination()
+    got = sorted((r.feed, r.snapshot_id, r.feed_timestamp, r.detail_rows, r.fetched_at.microsecond)
+                 for r in history.stored_snapshots(spark, store).collect())
+    assert got == [("alerts", 1, 5, 2, 0), ("alerts", 1741000180000, 5, 2, 0),
+                   ("trip_updates", 1, None, 2, 1), ("trip_updates", 2, None, 0, 0)]
+    refused = history.read_table(spark, store, "trip_quarantine", rt.TRIP_FEED).collect()
+    assert [(r.snapshot_id, r.reason, r.body) for r in refused] == [(3, "unparseable", "{\n")]

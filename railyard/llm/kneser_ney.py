@@ -14,6 +14,8 @@ trusted texts that the model was not trained on.
 
 from __future__ import annotations
 
+import sys
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -28,25 +30,45 @@ SLICE_CHARS = 1 << 21
 BAND_TEXTS = 100
 
 
-def packed_grams(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+def alphabet(texts: DataFrame) -> np.ndarray:
+    """Key of every character code: from 2 for the 4,094 most frequent characters of ``texts``, 1 for all others."""
+
+    def run(batches):
+        for batch in batches:
+            for part in _slices([t or "" for t in batch.column(0).to_pylist()]):
+                codes = np.frombuffer("".join(part).encode("utf-32-le", "surrogatepass"), np.uint32)
+                n = np.bincount(codes)
+                seen = np.flatnonzero(n)
+                yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(n[seen])], names=["code", "n"])
+
+    counts = texts.select(texts.columns[0]).mapInArrow(run, "code bigint, n bigint").groupBy("code").agg(
+        F.sum("n").alias("n"))
+    rows = counts.where(F.col("code") != 0).orderBy(F.desc("n"), "code").limit((1 << BITS) - 2).collect()
+    keys = np.ones(sys.maxunicode + 1, np.int16)
+    keys[0] = 0
+    keys[[r.code for r in rows]] = np.arange(2, len(rows) + 2)
+    return keys
+
+
+def packed_grams(texts: list[str], keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Packed n-grams ending at each character of each text, and the texts' lengths.
 
-    White space is collapsed.  A character takes 12 bits of a key (its code
-    modulo 4096); what lies before a text's start is zero.
+    White space is collapsed.  A character takes 12 bits, its entry in ``keys``;
+    what lies before a text's start is zero.
     """
     plain = [" ".join(t.split()) for t in texts]
     lengths = np.fromiter(map(len, plain), np.int64, len(plain))
     pad = "\0" * (ORDER - 1)
     raw = (pad + pad.join(plain)).encode("utf-32-le", "surrogatepass")
-    codes = np.frombuffer(raw, np.uint32).astype(np.int64) & ((1 << BITS) - 1)
-    keys = np.zeros(max(0, len(codes) - ORDER + 1), np.int64)
+    codes = keys[np.frombuffer(raw, np.uint32)].astype(np.int64)
+    grams = np.zeros(max(0, len(codes) - ORDER + 1), np.int64)
     for k in range(ORDER):
-        keys = (keys << BITS) | codes[k : len(codes) - ORDER + 1 + k]
-    inside = np.ones(len(keys), bool)
+        grams = (grams << BITS) | codes[k : len(codes) - ORDER + 1 + k]
+    inside = np.ones(len(grams), bool)
     ends = np.cumsum(lengths + ORDER - 1)[:-1] - (ORDER - 1)
     for k in range(ORDER - 1):
         inside[ends + k] = False
-    return keys[inside], lengths
+    return grams[inside], lengths
 
 
 def _slices(texts: list[str]):
@@ -61,13 +83,13 @@ def _slices(texts: list[str]):
         yield part
 
 
-def gram_counts(texts: DataFrame) -> DataFrame:
+def gram_counts(texts: DataFrame, keys: np.ndarray) -> DataFrame:
     """(gram, n) over the first column of ``texts``; null texts hold none."""
 
     def run(batches):
         for batch in batches:
             for part in _slices([t or "" for t in batch.column(0).to_pylist()]):
-                grams, n = np.unique(packed_grams(part)[0], return_counts=True)
+                grams, n = np.unique(packed_grams(part, keys)[0], return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(grams), pa.array(n, pa.int64())], names=["gram", "n"])
 
     counted = texts.select(texts.columns[0]).mapInArrow(run, "gram bigint, n bigint")
@@ -148,10 +170,12 @@ def _values(grams: np.ndarray, table: tuple) -> np.ndarray:
     return out
 
 
-def perplexities(docs: DataFrame, probabilities: DataFrame, id_col: str, text_col: str) -> DataFrame:
+def perplexities(docs: DataFrame, probabilities: DataFrame, keys: np.ndarray, id_col: str,
+                 text_col: str) -> DataFrame:
     """(id, n_chars, perplexity) of every document; rows that repeat an id are scored together.
 
-    A text without characters has no perplexity.
+    A text without characters has no perplexity.  One shard of probabilities is
+    held by the tasks at a time.
     """
     shards = -(-max(1, probabilities.count()) // SHARD_GRAMS)
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
@@ -160,8 +184,9 @@ def perplexities(docs: DataFrame, probabilities: DataFrame, id_col: str, text_co
     for shard in range(shards):
         rows = probabilities.where(F.pmod(F.xxhash64("gram"), F.lit(shards)) == shard).toArrow()
         table = _hash_table(*(rows.column(c).to_numpy() for c in ("gram", "logp")))
-        part = texts.mapInArrow(_summing(docs.sparkSession.sparkContext.broadcast(table)),
-                                f"id {kind}, n bigint, logp double")
+        shared = docs.sparkSession.sparkContext.broadcast((table, keys))
+        part = stored(texts.mapInArrow(_summing(shared), f"id {kind}, n bigint, logp double"), "shard-sums")
+        shared.unpersist()
         part = part if shard == 0 else part.withColumn("n", F.lit(0).cast("bigint"))
         parts = part if parts is None else parts.unionByName(part)
     sums = parts.groupBy("id").agg(F.sum("n").alias("n_chars"), F.sum("logp").alias("logp"))
@@ -173,11 +198,12 @@ def _summing(shared):
     """Adds up each text's log probabilities in one broadcast shard."""
 
     def run(batches):
+        table, keys = shared.value
         for batch in batches:
             start = 0
             for part in _slices([t or "" for t in batch.column(1).to_pylist()]):
-                grams, lengths = packed_grams(part)
-                sums = np.concatenate([[0.0], np.cumsum(_values(grams, shared.value), dtype=np.float64)])
+                grams, lengths = packed_grams(part, keys)
+                sums = np.concatenate([[0.0], np.cumsum(_values(grams, table), dtype=np.float64)])
                 ends = np.concatenate([[0], np.cumsum(lengths)])
                 ids = batch.column(0).slice(start, len(part))
                 start += len(part)
@@ -187,6 +213,23 @@ def _summing(shared):
     return run
 
 
+def with_ids(docs: DataFrame, ids: DataFrame, id_col: str) -> DataFrame:
+    """Rows of ``docs`` whose id is in the column of ``ids``, without moving texts where that can be helped.
+
+    Whole-number ids are packed, 64 neighbours into one word, so that Spark can
+    broadcast many times more of them; beyond its threshold it shuffles.
+    """
+    key = F.col(ids.columns[0])
+    if docs.schema[id_col].dataType.typeName() not in ("byte", "short", "integer", "long"):
+        return docs.join(ids.select(key.alias("_wanted")), docs[id_col] == F.col("_wanted"), "left_semi")
+    bit = F.expr(f"shiftleft(1L, cast(`{ids.columns[0]}` & 63 AS int))")
+    words = stored(ids.groupBy(F.shiftright(key.cast("bigint"), 6).alias("_block")).agg(F.bit_or(bit).alias("_word")),
+                   "packed-ids")
+    own = docs[id_col].cast("bigint")
+    has = F.getbit(F.col("_word"), own.bitwiseAND(F.lit(63)).cast("int")) == 1
+    return docs.join(words, (F.shiftright(own, 6) == F.col("_block")) & has, "left_semi")
+
+
 def classify_quality(docs: DataFrame, trusted_ids: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                      lang_col: str = "lang", quantile: float = 0.99) -> DataFrame:
     """One row per document: id, lang, n_chars, perplexity, threshold, kept.
@@ -204,10 +247,11 @@ def classify_quality(docs: DataFrame, trusted_ids: DataFrame, id_col: str = "doc
     key = trusted_ids.columns[0]
     named = trusted_ids.select(F.col(key).alias("_trusted")).where("_trusted is not null").distinct()
     held = F.pmod(F.xxhash64("_trusted"), F.lit(5)) == 0
-    training = docs.join(named.where(~held), docs[id_col] == F.col("_trusted"), "left_semi")
-    trusted = stored(gram_counts(training.select(text_col)), "grams")
-    wanted = stored(gram_counts(docs.select(text_col)).select("gram"), "grams")
-    rated = perplexities(docs, stored(gram_probabilities(trusted, wanted), "probabilities"), id_col, text_col)
+    training = with_ids(docs, named.where(~held), id_col).select(text_col)
+    keys = alphabet(training)
+    trusted = stored(gram_counts(training, keys), "grams")
+    wanted = stored(gram_counts(docs.select(text_col), keys).select("gram"), "grams")
+    rated = perplexities(docs, stored(gram_probabilities(trusted, wanted), "probabilities"), keys, id_col, text_col)
     languages = docs.groupBy(F.col(id_col).alias("_id")).agg(F.min(lang_col).alias("lang"))
     band = F.floor(F.log2("n_chars") / 2).alias("band")
     rated = stored(rated.join(languages, F.col("id").eqNullSafe(F.col("_id"))).select(*rated.columns, "lang", band),

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railyard.llm import byte_bpe, digest_tree, jobs, mixture, simhash
-from railyard.llm.tables import keep_ids, stored
+from railyard.llm.tables import stored
 
 TOXIC_FROM = 0.3
 
@@ -27,8 +27,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group of equal texts."""
-    found = digest_tree.exact_duplicates(docs, keep="largest")
-    return keep_ids(docs, found.where("kept").select("doc_id"))
+    return digest_tree.drop_exact_duplicates(docs, keep="largest")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

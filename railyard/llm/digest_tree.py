@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from railyard.llm.tables import ascii_lower, stored
+from railyard.llm.tables import ascii_lower, keep_rows, stored
 
 KEY = ("_digest", "_bytes", "_check")
 
@@ -78,3 +78,10 @@ def exact_duplicates(
         (F.col("_row") == F.col("_best.row")).alias("kept"),
         F.lower(F.hex("_digest")).alias("text_sha256"),
     )
+
+
+def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                          keep: str = "largest") -> DataFrame:
+    """``docs`` with one row of each group of equal texts, whatever their ids are."""
+    found = exact_duplicates(docs, id_col, text_col, keep).where("kept")
+    return keep_rows(docs, found.select(id_col, "text_sha256"), F.sha2(ascii_lower(F.col(text_col)), 256), id_col)

@@ -94,8 +94,9 @@ def mix_sources(
     shard_words: int = 1_000_000,
     shard_rows: int = 100_000,
     seed: int = 42,
+    keep_source: bool = False,
 ) -> DataFrame:
-    """One row per input row: id, size, source_size, target, taken.
+    """One row per input row: id, size, source_size, target, taken, and the source if it is to be kept.
 
     ``taken`` is the number of the document's words in the mix, repeats
     counted, at most ``most`` times its size; ``most`` is a whole number.  The
@@ -163,22 +164,32 @@ def mix_sources(
         .withColumn("_rounds", F.when(F.col("_words") > 0, F.floor(F.col("_quota") / F.col("_words")))
                     .otherwise(0))
         .select(F.col("_id").alias(id_col), "size", "source_size", "target",
-                taken.cast("bigint").alias("taken"))
+                taken.cast("bigint").alias("taken"), *(["source"] if keep_source else []))
     )
 
 
 def take_mixture(docs: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
     """``docs`` as mixed: each document as often as the mix takes its words.
 
-    Shares of a document are rounded to whole copies, so at most the two
-    documents at the ends of a shard's selection differ from the exact mix.
-    Documents without words are not part of a mix measured in words and stay
-    once.
+    A document is taken whole.  Where the mix takes a part of it, which happens
+    at the two ends of each shard's selection, the parts add up along the source's
+    order, and the document at which they start a new whole is taken.  So each source
+    stays near its target, and none that the mix takes words from is lost, even
+    one of a single long document.  Documents without words are not part of a mix
+    measured in words and stay once.  Rows that share an id are taken equally often.
     """
-    mixed = mix_sources(docs, id_col, **options)
-    copies = F.when(F.col("size") == 0, 1).otherwise(F.round(F.col("taken") / F.col("size"))).cast("int")
-    counts = mixed.groupBy(F.col(id_col).alias("_key")).agg(F.max(copies).alias("_copies"))
-    counts = counts.where("_copies > 0")
+    mixed = stored(mix_sources(docs, id_col, **options, keep_source=True), "mixture")
+    copies = F.when(F.col("size") == 0, 1).otherwise(F.floor(F.col("taken") / F.col("size"))).cast("int")
+    part = F.when(F.col("size") > 0, (F.col("taken") % F.col("size")) / F.col("size")).otherwise(0.0)
+    # Only the few documents taken in part meet in a window.
+    counted = mixed.select(F.col(id_col).alias("_key"), "source", copies.alias("_copies"), part.alias("_part"))
+    order = Window.partitionBy("source").orderBy(F.xxhash64("_key"), "_key", "_part").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    upto = F.sum("_part").over(order)
+    parts = counted.where("_part > 0").withColumn("_upto", upto).withColumn(
+        "_copies", (F.col("_copies") + F.ceil(F.col("_upto") - 1e-9) - F.ceil(F.col("_upto") - F.col("_part") - 1e-9)).cast("int"))
+    counts = counted.where("_part = 0").select("_key", "_copies").unionByName(parts.select("_key", "_copies")).groupBy(
+        "_key").agg(F.max("_copies").alias("_copies")).where("_copies > 0")
     joined = docs.join(counts, docs[id_col].eqNullSafe(counts["_key"]))
     repeat = F.explode(F.sequence(F.lit(1), counts["_copies"])).alias("_mixture_copy")
     return joined.select(*[docs[c] for c in docs.columns], repeat).drop("_mixture_copy")

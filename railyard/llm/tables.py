@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railyard.session import checkpoint_root
@@ -36,24 +36,27 @@ def ascii_lower(text):
     return F.translate(F.coalesce(text, F.lit("")), UPPER, UPPER.lower())
 
 
-def keep_ids(docs: DataFrame, kept: DataFrame, id_col: str = "doc_id") -> DataFrame:
-    """Rows of ``docs`` whose id is in ``kept`` (one column), one row per id.
+def keep_rows(docs: DataFrame, kept: DataFrame, mark: Column, id_col: str = "doc_id") -> DataFrame:
+    """Rows of ``docs`` named by ``kept`` (an id and a mark), one row for each pair.
 
-    Ids are normally unique; rows that repeat an id are reduced to one, and
-    only those rows are shuffled for it.  Rows without an id cannot be named,
-    so they always stay.
+    ``mark`` tells texts apart that share an id, or have none.  Pairs are normally
+    unique; rows that repeat one are reduced to one, and only those rows are
+    shuffled for it.
     """
-    key = kept.columns[0]
-    ids = docs.groupBy(F.col(id_col).alias("_key")).agg(F.count(F.lit(1)).alias("_rows"))
-    found = stored(kept.select(F.col(key).alias("_key")).distinct().join(ids, "_key"), "kept-ids")
+    marked = docs.select("*", mark.alias("_mark"))
+    pairs = marked.groupBy(F.col(id_col).alias("_id"), F.col("_mark").alias("_of")).agg(F.count(F.lit(1)).alias("_rows"))
+    wanted = kept.select(F.col(kept.columns[0]).alias("_kept"), F.col(kept.columns[1]).alias("_text")).distinct()
+    found = stored(pairs.join(wanted, F.col("_id").eqNullSafe(F.col("_kept")) & (F.col("_of") == F.col("_text")))
+                   .select("_id", "_of", "_rows"), "kept-rows")
 
     def rows(chosen: DataFrame) -> DataFrame:
-        return docs.join(chosen, docs[id_col] == chosen["_key"], "left_semi")
+        return marked.join(chosen, marked[id_col].eqNullSafe(chosen["_id"]) & (marked["_mark"] == chosen["_of"]),
+                           "left_semi")
 
-    result = rows(found.where("_rows = 1")).unionByName(docs.where(F.col(id_col).isNull()))
-    if found.where("_rows > 1").isEmpty():
-        return result
-    return result.unionByName(rows(found.where("_rows > 1")).dropDuplicates([id_col]))
+    result = rows(found.where("_rows = 1"))
+    if not found.where("_rows > 1").isEmpty():
+        result = result.unionByName(rows(found.where("_rows > 1")).dropDuplicates([id_col, "_mark"]))
+    return result.drop("_mark")
 
 
 def word_count(parts):

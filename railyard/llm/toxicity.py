@@ -180,7 +180,9 @@ def fit_toxicity(labelled: DataFrame, max_rows: int = 10_000, trees: int = 20, d
     share = sample.agg(F.avg("label")).first()[0] or 0.0
     if not 0 < share < 1:
         return ToxicityModel({}, share=share)
-    model = ToxicityModel(learn_lexicon(sample))
+    # What calibrates must be as new to the lexicon as it is to the trees.
+    grown = sample.where(F.pmod("order", F.lit(5)) > 0)
+    model = ToxicityModel(learn_lexicon(grown if grown.select("label").distinct().count() == 2 else sample))
     rows = sample.select(model.features("text").alias("features"), "label",
                          F.pmod("order", F.lit(5)).alias("part"))
     rows = stored(rows, "features")

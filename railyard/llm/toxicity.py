@@ -180,7 +180,8 @@ def fit_toxicity(labelled: DataFrame, max_rows: int = 10_000, trees: int = 20, d
     share = sample.agg(F.avg("label")).first()[0] or 0.0
     if not 0 < share < 1:
         return ToxicityModel({}, share=share)
-    # What calibrates must be as new to the lexicon as it is to the trees.
+    # What calibrates must be as new to the lexicon as it is to the trees.  New texts are
+    # then scored with the terms of all rows, which are a few more.
     grown = sample.where(F.pmod("order", F.lit(5)) > 0)
     model = ToxicityModel(learn_lexicon(grown if grown.select("label").distinct().count() == 2 else sample))
     rows = sample.select(model.features("text").alias("features"), "label",
@@ -196,6 +197,7 @@ def fit_toxicity(labelled: DataFrame, max_rows: int = 10_000, trees: int = 20, d
         "margin", F.col("label").cast("double").alias("label")
     )
     model.curve = IsotonicRegression(featuresCol="margin", labelCol="label").fit(held_back)
+    model.lexicon = learn_lexicon(sample) | model.lexicon
     return model
 
 

@@ -12,14 +12,15 @@ import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from railyard.operators import alert_history as ah
 from railyard.operators import delays as dl
 from railyard.operators import learning as ml
-from railyard.operators import quality
+from railyard.operators import predictions, quality
 from railyard.operators import realtime as rt
 from railyard.session import checkpoint_root
-from railyard.sources import history
+from railyard.sources import delay_rollups, history
 from railyard.sources.gtfs import cleaned
 from railyard.sources.polls import ALERT_POLLS, TRIP_POLLS, feed_timezone, read_polls
 
@@ -157,6 +158,34 @@ def segment_delay_gain(spark: SparkSession, root: str) -> DataFrame:
     return dl.segment_delay_gain(stop_updates_wide(spark, root))
 
 
+def prediction_intervals(spark: SparkSession, root: str) -> DataFrame:
+    polls = trip_polls(spark, root)
+    return predictions.prediction_intervals(
+        rt.stop_updates(polls), predictions.numbered_polls(rt.trip_headers(polls)))
+
+
+def prediction_accuracy(spark: SparkSession, root: str) -> DataFrame:
+    updates = stop_updates_wide(spark, root)
+    return predictions.prediction_accuracy(updates, rt.latest_stop_updates(updates))
+
+
+def broken_connections(spark: SparkSession, root: str) -> DataFrame:
+    return predictions.broken_connections(final_stop_updates(spark, root), cleaned(spark, root, "transfers"))
+
+
+def delay_quantile_rollups(spark: SparkSession, root: str) -> DataFrame:
+    """Summarise delays per route and day as polls land, and answer days, weeks and months from the summaries.
+
+    Polls that landed on the day they were fetched are loaded first.  The second load is
+    given all polls and adds the late ones.
+    """
+    store = f"{checkpoint_root(spark)}/delay-rollups-{uuid.uuid4().hex}"
+    polls, routes = read_polls(spark, root, TRIP_POLLS), _routes(spark, root)
+    for landed in (polls.where(F.to_date("landed_at") == F.to_date("fetched_at")), polls):
+        delay_rollups.add_polls(landed, routes, store)
+    return delay_rollups.period_quantiles(delay_rollups.read_summaries(spark, store))
+
+
 # ------------------------------------------------------------ alert reports
 
 # 2025-03-20T08:00:00Z, the instant the active-alert listing looks at by default.

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
+from railyard.operators import calendars
 from railyard.operators import schedule as sc
-from railyard.sources.gtfs import cleaned
+from railyard.session import checkpoint_root
+from railyard.sources.gtfs import cleaned, read_table
 
 
 def _running(spark: SparkSession, root: str) -> DataFrame:
@@ -64,3 +68,20 @@ def route_headways(spark: SparkSession, root: str) -> DataFrame:
 
 def stop_activity(spark: SparkSession, root: str) -> DataFrame:
     return sc.stop_activity(cleaned(spark, root, "stop_times"), cleaned(spark, root, "trips"))
+
+
+def calendar_pattern_rebuild(spark: SparkSession, root: str) -> DataFrame:
+    """Write ``calendar`` and ``calendar_dates`` anew with weekday patterns; returns the patterns.
+
+    The new tables go to a new folder under the shared checkpoint folder.  They must give
+    the same running dates as the old ones, or an error is raised.
+    """
+    out = f"{checkpoint_root(spark)}/calendar-{uuid.uuid4().hex}"
+    running = _running(spark, root).checkpoint()
+    patterns = calendars.weekday_patterns(running)
+    calendars.declared_calendar(patterns).write.parquet(f"{out}/calendar.parquet")
+    calendars.declared_exceptions(patterns, running).write.parquet(f"{out}/calendar_dates.parquet")
+    rebuilt = sc.service_dates(read_table(spark, out, "calendar"), read_table(spark, out, "calendar_dates"))
+    if not rebuilt.exceptAll(running).unionByName(running.exceptAll(rebuilt)).isEmpty():
+        raise RuntimeError(f"the calendar rebuilt in {out} gives other running dates than {root}")
+    return patterns

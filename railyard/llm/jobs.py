@@ -77,8 +77,8 @@ def token_digests(spark: SparkSession, folder: str) -> DataFrame:
 def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Store all pages as WARC archives in the shared folder, then list what they hold."""
     path = shared_path(spark, "archives")
-    archive = warc.write_archives(_table(spark, folder, "pages"), path)
-    listed = warc.resolve_revisits(warc.read_archives(spark, path, archive))
+    warc.write_archives(_table(spark, folder, "pages"), path)
+    listed = warc.resolve_revisits(warc.read_archives(spark, path))
     return listed.select(F.col("document_id").cast("bigint").alias("page_id"), "payload_bytes",
                          "payload_digest", "record_type", F.col("refers_to").cast("bigint").alias("refers_to"))
 

@@ -5,11 +5,13 @@ All texts are made up for these tests.
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 import os
 import random
 
 import numpy as np
+import pytest
 import tiktoken
 
 from railyard.llm import byte_bpe, digest_tree, licenses, mixture, quality_ratio, simhash, url_filter, warc
@@ -98,14 +100,58 @@ def test_archives_store_equal_payloads_once(spark, scratch_dir):
             (5, "http://c", None), (6, "http://d", f"{long}\r\n\r\nWARC/1.1\r\nWARC-Type: response\r\n\r\n")]
     pages = spark.createDataFrame(rows, "page_id bigint, url string, html string")
     path = f"{scratch_dir}/archives"
-    records = warc.read_archives(spark, path, warc.write_archives(pages, path))
-    found = {int(r.document_id): r for r in warc.resolve_revisits(records).collect()}
+    warc.write_archives(pages, path)
+    found = {int(r.document_id): r for r in warc.resolve_revisits(warc.read_archives(spark, path)).collect()}
     assert {i for i, r in found.items() if r.record_type == "revisit"} == {3}
     assert (found[3].refers_to, found[3].payload_bytes) == ("1", 120)
     for i, _, html in rows:
         assert found[i].payload_digest == hashlib.sha256((html or "").encode()).hexdigest()
 
 
+def foreign_archive(path, records):
+    """A made-up archive with one gzip member for each record, as crawlers write them."""
+    with open(path, "wb") as out:
+        for headers, block in records:
+            lines = ["WARC/1.0", *(f"{k}: {v}" for k, v in headers.items()), f"Content-Length: {len(block)}", "", ""]
+            out.write(gzip.compress("\r\n".join(lines).encode() + block + b"\r\n\r\n"))
+
+
+def test_archives_of_other_writers_are_read_and_merged(spark, scratch_dir):
+    http = {"Content-Type": "application/http; msgtype=response"}
+    body = b"\xff\x00\r\n\r\nWARC/1.0\r\n\r\n" + b"y" * 200 + b"\r\n"
+    head = b"HTTP/1.1 200 OK\r\nServer: x\r\n\r\n"
+    foreign_archive(f"{scratch_dir}/one.warc.gz", [
+        ({"WARC-Type": "warcinfo", "WARC-Record-ID": "<i>"}, b"software: x\r\n"),
+        ({"WARC-Type": "response", "WARC-Record-ID": "<b>", "WARC-Payload-Digest": "sha1:ABC", **http}, head + body),
+        ({"WARC-Type": "revisit", "WARC-Record-ID": "<c>", "WARC-Payload-Digest": "sha1:ABC", **http}, head),
+        ({"WARC-Type": "revisit", "WARC-Record-ID": "<d>", "WARC-Payload-Digest": "sha1:LOST"}, b""),
+    ])
+    foreign_archive(f"{scratch_dir}/two.warc.gz", [
+        ({"warc-type": "resource", "warc-record-id": "<a>", "WARC-Target-URI": "http://a"}, body),
+        ({"WARC-Type": "response", "WARC-Record-ID": "<e>", **http}, head),
+    ])
+    sources = [f"{scratch_dir}/one.warc.gz", f"{scratch_dir}/two.warc.gz"]
+    read = {r.record_id: r for r in warc.read_archives(spark, sources).collect()}
+    assert bytes(read["<b>"].payload) == body == bytes(read["<a>"].payload)
+    assert read["<c>"].payload is None and bytes(read["<e>"].payload) == b"" and len(read) == 6
+
+    warc.merge_archives(spark, sources, f"{scratch_dir}/merged")
+    merged = warc.read_archives(spark, f"{scratch_dir}/merged")
+    found = {r.document_id: r for r in warc.resolve_revisits(merged).collect()}
+    assert {i: (r.record_type, r.refers_to, r.payload_bytes) for i, r in found.items()} == {
+        "<a>": ("response", None, len(body)), "<b>": ("revisit", "<a>", len(body)),
+        "<c>": ("revisit", "<a>", len(body)), "<d>": ("revisit", None, None), "<e>": ("response", None, 0)}
+    assert found["<c>"].payload_digest == hashlib.sha256(body).hexdigest()
+
+
+def test_a_cut_archive_is_an_error(spark, scratch_dir):
+    path = f"{scratch_dir}/cut.warc.gz"
+    with gzip.open(path, "wb") as out:
+        out.write(b"WARC/1.0\r\nWARC-Type: response\r\nContent-Length: 50\r\n\r\nshort\r\n\r\n")
+    with pytest.raises(Exception, match="ends within a record"):
+        warc.read_archives(spark, path).collect()
+
+
 def test_urls_follow_the_longest_rule_and_else_the_model(spark):
     rows = [(i, f"https://host{i}.example.net/{'ads' if i % 2 else 'news'}/{i}") for i in range(60)]
     odd = [(100, None), (101, "no scheme"), (102, "http://A.Example.org/x?y"), (103, "http://notexample.org/x")]

@@ -15,7 +15,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from railyard.llm.tables import SPACES
+from railyard.llm.tables import SPACES, stored
 
 WINDOW = 8
 SYMBOLS = "#*$%&|<>"
@@ -113,6 +113,9 @@ def judge_quality(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", t
     stays below.  Half of the trusted texts, by a hash, shape the ratio and the
     other half sets the threshold, since a text always looks familiar to a model
     that has seen it.  Without trusted texts only the base rules decide.
+
+    The result is stored in the shared folder: Spark would otherwise move a
+    filter on it into the word functions, which then split a text for every word.
     """
     half = F.pmod(F.xxhash64(text_col), F.lit(2))
     weights = ratio_weights(trusted.where(half == 0), docs, text_col, buckets)
@@ -128,7 +131,8 @@ def judge_quality(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", t
         least = rated(hashes).agg(F.percentile_approx("ratio", tolerated, 10_000)).first()[0]
         threshold = float("-inf") if least is None else least
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
-    return rated(text_figures(docs, id_col, text_col)).select(
+    judged = rated(text_figures(docs, id_col, text_col)).select(
         F.col("id").alias(id_col), "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         failed.alias("base_failed"), (~failed & (F.col("ratio") >= F.lit(threshold))).alias("kept"), "ratio",
     )
+    return stored(judged, "quality")

@@ -13,6 +13,7 @@ import pytest
 from railyard.llm import jobs
 
 LETTERS = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
+WORDS = re.compile(r"[^\x20\x09-\x0D]+")
 UPPER = {c: c + 32 for c in range(65, 91)}
 
 
@@ -60,6 +61,22 @@ def test_license_phrases(spark, folder):
                     "doc_id", "n_words", "n_base", "first_word", "last_word", "base_labels") == want
 
 
+def test_quality_figures(spark, folder):
+    want = Counter()
+    for r in table(folder, "documents"):
+        text = r["text"] or ""
+        words, lines, seen = WORDS.findall(text), [x for x in text.split("\n") if WORDS.search(x)], defaultdict(list)
+        for i in range(len(words) - 7):
+            seen[tuple(words[i:i + 8])].append(i)
+        repeated = len({i + k for places in seen.values() if len(places) > 1 for i in places for k in range(8)})
+        want[r["doc_id"], len(words), sum(map(len, words)), sum(c in "#*$%&|<>" for c in text),
+             len(lines) - len(set(lines)), repeated, len(words) < 20 or 100 * repeated > 30 * len(words)] += 1
+    found = jobs.quality_verdicts(spark, folder)
+    assert selected(found, "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+                    "base_failed") == want
+    assert found.where("base_failed and kept").isEmpty()
+
+
 def test_url_rules(spark, folder):
     want = Counter()
     for r in table(folder, "pages"):

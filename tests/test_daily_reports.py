@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 
+from builders import frame
 from railyard.operators import alert_history, dated, delays, quality
 from railyard.operators import realtime as rt
 from railyard.plans import dated_jobs
@@ -109,3 +110,16 @@ def test_transfer_job_reports_the_share_of_rules_met_at_least_once(spark, monkey
              for r in dated_jobs.transfer_feasibility(spark, "").collect()}
     assert found == {("a", "b"): (1, 1), ("a", "c"): (1, 0), ("nowhere", "b"): (0, 0)}
     assert "met at least once: 0.5" in caplog.text
+
+
+def test_transfer_feasibility_broadcasts_no_table_that_grows_with_the_trips(spark):
+    transfers = frame(spark, "transfers", [{"from_stop_id": "a", "to_stop_id": "b", "min_transfer_time": "60"}])
+    calls = frame(spark, "stop_times", [
+        {"trip_id": "t", "stop_id": "a", "stop_sequence": "1", "arrival_time": "08:00:00", "departure_time": "08:00:00"},
+        {"trip_id": "u", "stop_id": "b", "stop_sequence": "1", "arrival_time": "08:05:00", "departure_time": "08:05:00"}])
+    trips = frame(spark, "trips", [{"trip_id": t, "service_id": "s"} for t in "tu"])
+    running = spark.createDataFrame([("s", dt.date(2025, 3, 10))], "service_id string, service_date date")
+    found = dated.transfer_feasibility(transfers, calls, trips, running)
+    assert rows(found) == {("a", "b", 60, 1, 1, 1.0)}
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin [trip_id" in plan and "BroadcastHashJoin [trip_id" not in plan

@@ -6,7 +6,7 @@ import random
 
 import numpy as np
 
-from railyard.llm import digest_tree, mixture, simhash
+from railyard.llm import digest_tree, jobs, mixture, simhash
 
 
 def kept(df):
@@ -67,3 +67,13 @@ def test_more_rows_agree_on_more_groups_and_lose_no_link(spark):
         assert all(cells[prints[a]] & cells[prints[b]] for a, b in want)
     assert [simhash.agreeing_groups(n, 4) for n in (10**3, 10**6, 10**7, 10**9)] == sorted(
         simhash.agreeing_groups(n, 4) for n in (10**3, 10**6, 10**7, 10**9))
+
+
+def test_every_text_labelled_good_is_trusted(spark, scratch_dir, monkeypatch):
+    good = 10_500
+    ids = spark.range(good + 500).withColumnRenamed("id", "doc_id")
+    ids.selectExpr("doc_id", "concat('made up text ', doc_id) as text").write.parquet(f"{scratch_dir}/documents.parquet")
+    ids.selectExpr("doc_id", f"cast(doc_id < {good} as int) as quality").write.parquet(f"{scratch_dir}/labels.parquet")
+    monkeypatch.setattr(jobs.quality_ratio, "judge_quality", lambda docs, trusted: trusted)
+    trusted = jobs.quality_verdicts(spark, scratch_dir)
+    assert trusted.count() == good and trusted.where(f"doc_id >= {good}").isEmpty()

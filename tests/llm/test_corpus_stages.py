@@ -73,7 +73,9 @@ def test_every_text_labelled_good_is_trusted(spark, scratch_dir, monkeypatch):
     good = 10_500
     ids = spark.range(good + 500).withColumnRenamed("id", "doc_id")
     ids.selectExpr("doc_id", "concat('made up text ', doc_id) as text").write.parquet(f"{scratch_dir}/documents.parquet")
-    ids.selectExpr("doc_id", f"cast(doc_id < {good} as int) as quality").write.parquet(f"{scratch_dir}/labels.parquet")
+    labels = ids.selectExpr("doc_id", f"cast(doc_id < {good} as int) as quality")
+    labels.union(labels.where("doc_id = 7")).write.parquet(f"{scratch_dir}/labels.parquet")
     monkeypatch.setattr(jobs.quality_ratio, "judge_quality", lambda docs, trusted: trusted)
     trusted = jobs.quality_verdicts(spark, scratch_dir)
-    assert trusted.count() == good and trusted.where(f"doc_id >= {good}").isEmpty()
+    assert trusted.count() == good + 1 and trusted.where(f"doc_id >= {good}").isEmpty()
+    assert trusted.where("doc_id = 7").count() == 2

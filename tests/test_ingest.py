@@ -139,6 +139,29 @@ def test_csv_reader_by_header_name(spark, scratch_dir):
     assert missing.count() == 0 and len(absent) == 6
 
 
+@pytest.mark.parametrize("end", ["\n", "\r\n"])
+def test_csv_cells_over_several_lines_are_read_in_parallel(spark, scratch_dir, end):
+    path = os.path.join(scratch_dir, "stops.txt")
+    # Made-up names: each holds a line break, a blank line or a line that looks like a row.
+    names = [f'Gare {i}{end}{end if i % 2 else ""}S{i},"x"{end}quai' if i % 3 else f"Gare {i}" for i in range(200)]
+    with open(path, "w", encoding="utf-8", newline="") as out:
+        out.write(f"\ufeffstop_name,stop_id{end}")
+        for i, name in enumerate(names):
+            quoted = name.replace('"', '""')
+            out.write(f'"{quoted}",S{i}{end}')
+    kept = {k: spark.conf.get(k) for k in ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")}
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+        spark.conf.set("spark.sql.files.openCostInBytes", "1")
+        df, _ = read_csv_table(spark, path, "stops")
+        assert df.where("stop_id is not null").rdd.getNumPartitions() > 4
+        got = {r.stop_id: r.stop_name for r in df.collect()}
+    finally:
+        for key, value in kept.items():
+            spark.conf.set(key, value)
+    assert got == {f"S{i}": name.replace("\r\n", "\n") for i, name in enumerate(names)}
+
+
 def test_landed_documents_read_whole_with_file_identity(spark, scratch_dir):
     from railyard.sources.polls import read_landed_documents
 

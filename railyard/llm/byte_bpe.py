@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import base64
 import heapq
+from collections.abc import Iterable
 
 import numpy as np
 import pyarrow as pa
@@ -29,8 +30,8 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 NO_RANK = np.int32(2**31 - 1)
 MATRIX_BYTES = 512
 MATRIX_CELLS = 1 << 20
-SLICE_CHARS = 1 << 22
-SLICE_TOKENS = 1 << 20
+SLICE_CHARS = 1 << 20
+SLICE_TOKENS = 1 << 18
 KNOWN_CHUNKS = 1 << 19
 START = "\ud800"  # marks a text's first chunk; no valid text holds it
 
@@ -250,8 +251,11 @@ class ByteBPE:
         return ends[offsets], _gather(self.token_bytes, self.token_starts, self.token_lengths, ids)
 
 
-def _slices(texts: list[str]):
-    """Consecutive parts of about ``SLICE_CHARS`` characters, whole texts each."""
+def _slices(texts: Iterable[str]):
+    """Consecutive parts of about ``SLICE_CHARS`` characters, whole texts each.
+
+    Texts are taken only as parts need them, so a batch is never held as a whole a second time.
+    """
     part, size = [], 0
     for text in texts:
         part.append(text)
@@ -289,7 +293,7 @@ def encode(df: DataFrame, ranks: dict[bytes, int], text_col: str = "text",
     def convert(batch, texts):
         coder = _coder(shared)
         start = 0
-        for part in _slices([t or "" for t in texts.to_pylist()]):
+        for part in _slices(t.as_py() or "" for t in texts):
             offsets, ids = coder.encode(part)
             column = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids))
             rows = batch.slice(start, len(part))

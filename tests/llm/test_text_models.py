@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 
-from railyard.llm import kneser_ney, toxicity
+from railyard.llm import byte_bpe, kneser_ney, toxicity
 
 
 def test_toxicity_separates_texts_and_survives_missing_labels(spark):
@@ -45,3 +45,12 @@ def test_short_trusted_texts_do_not_loosen_the_limit_of_long_ones(spark):
     found = {r.doc_id: r for r in kneser_ney.classify_quality(docs, trusted).collect()}
     assert found[1000].threshold > found[5000].perplexity > found[0].threshold
     assert not found[5000].kept and sum(found[i].kept for i in range(300)) > 290
+
+
+def test_tokenizer_takes_a_large_batch_in_small_parts():
+    taken = []
+    texts = (taken.append(i) or "word " * 2000 for i in range(1000))
+    parts = byte_bpe._slices(texts)
+    first = next(parts)
+    assert len(taken) == len(first) and sum(map(len, first)) < 1_100_000
+    assert len(first) + sum(map(len, parts)) == 1000

@@ -76,7 +76,9 @@ def broken_connections(finals: DataFrame, transfers: DataFrame, max_wait: int =
 
     A planned time is the predicted one less its delay.  Arrivals meet the departures of
     the hours that their wait can fall in, so that a busy stop is spread over the hours
-    of all days.
+    of all days.  Of the reachable departures the one planned first counts, of several
+    at that second the one predicted last.  Both are told by one number, the wait and the
+    delay, so that joined rows are reduced as they come and never sorted.
     """
     def timed(event: str, stop: str) -> DataFrame:
         predicted = F.col(f"{event}_time")
@@ -96,9 +98,11 @@ def broken_connections(finals: DataFrame, transfers: DataFrame, max_wait: int =
     reachable = arrivals.join(departures, ["to_stop_id", "hour"]).where(
         (F.col("next_trip") != F.col("trip_id"))
         & (F.col("next_planned") - F.col("planned")).between(F.col("min_transfer_time"), F.lit(max_wait)))
+    # Delays are integers of 32 bits, so they never outweigh a second of waiting.
+    wait, delay = F.col("next_planned") - F.col("planned"), F.col("next_predicted") - F.col("next_planned")
     connections = reachable.groupBy(*rule, "trip_id", "trip_start_date", "predicted").agg(
-        F.min(F.struct("next_planned", (-F.col("next_predicted")).alias("leaves"))).alias("next"))
-    broken = -F.col("next.leaves") - F.col("predicted") < F.col("min_transfer_time")
+        F.min_by("next_predicted", wait * F.lit(1 << 32) - delay).alias("leaves"))
+    broken = F.col("leaves") - F.col("predicted") < F.col("min_transfer_time")
     return connections.groupBy(*rule).agg(
         F.count(F.lit(1)).alias("n_connections"), F.count_if(broken).alias("n_broken"),
         F.avg(broken.cast("int")).alias("broken_share"))

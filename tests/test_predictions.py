@@ -106,6 +106,22 @@ def test_broken_connections(spark, folder):
     assert rows(jobs.broken_connections(spark, folder)) == normalise(want)
 
 
+def test_next_departure_is_found_without_sorting_joined_rows(spark):
+    finals = spark.createDataFrame([
+        ("t", "d", "a", 5000, 200, None, None),  # planned at 4800
+        ("x", "d", "b", None, None, 5060, -40),  # planned at 5100
+        ("y", "d", "b", None, None, 5130, 30),  # at that second too, predicted later
+        ("z", "d", "b", None, None, 9000, 3899),  # planned at 5101
+        ("t", "d", "b", None, None, 4990, 0),
+    ], "trip_id string, trip_start_date string, stop_id string, arrival_time bigint, arrival_delay int, "
+       "departure_time bigint, departure_delay int")
+    rules = spark.createDataFrame([("a", "b", "120"), ("a", "b", "140"), ("a", "b", "301")],
+                                  "from_stop_id string, to_stop_id string, min_transfer_time string")
+    found = predictions.broken_connections(finals, rules)
+    assert rows(found) == normalise([("a", "b", 120, 1, 0, 0.0), ("a", "b", 140, 1, 1, 1.0), ("a", "b", 301, 1, 0, 0.0)])
+    assert "SortAggregate" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_rollups_answer_every_period_within_one_per_cent_of_rank(spark, folder):
     routes = delays.trip_routes(cleaned(spark, folder, "trips"))
     seen = rt.stop_updates(jobs.trip_polls(spark, folder), keep=("fetched_at",)).where(

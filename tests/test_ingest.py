@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import glob
 import os
 
 import pytest
@@ -55,6 +56,19 @@ def test_uncommitted_load_is_invisible(spark, scratch_dir):
     assert rows(history.read_alerts(spark, store)) == rows(rt.alerts(valid))
 
 
+def test_a_load_writes_few_files_for_each_day(spark, scratch_dir):
+    # Made-up alert polls of six days, many more than there are tasks.
+    polls = spark.range(240).select(
+        F.col("id").alias("poll_id"), F.lit("made-up.json").alias("file_name"),
+        F.timestamp_seconds(F.col("id") % 6 * 86400 + F.col("id")).alias("fetched_at"),
+        F.timestamp_seconds(F.lit(0)).alias("landed_at"), F.lit('{"entity": [{"id": "a"}]}').alias("body"))
+    history.append_alert_polls(polls, scratch_dir)
+    files = glob.glob(os.path.join(scratch_dir, "alerts", "*", "*.parquet"))
+    # Tasks hold neighbouring days, so that each adds one file at most to those of the days.
+    assert len(files) < 6 + int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert history.read_alerts(spark, scratch_dir).count() == 240
+
+
 def _land(polls, landing, name):
     polls.select(*[f.name for f in POLL_SCHEMA.fields]).write.parquet(os.path.join(landing, name))
 

@@ -139,6 +139,16 @@ def test_feed_import_refuses_faulty_tables(spark, scratch_dir):
     assert not os.path.exists(os.path.join(out, "trips"))
 
 
+def test_rows_with_few_columns_are_those_of_the_whole_table(spark, scratch_dir):
+    # Made-up calls: one comes twice, and two hold the same cell in different columns.
+    calls = [("t", "1", None), ("t", " 1 ", ""), ("t", None, "1"), ("u", "1", None)]
+    spark.createDataFrame(calls, "trip_id string, pickup_type string, drop_off_type string").write.parquet(
+        f"{scratch_dir}/stop_times.parquet")
+    few = cleaned(spark, scratch_dir, "stop_times", columns=("trip_id",))
+    assert few.columns == ["trip_id"]
+    assert sorted(r.trip_id for r in few.collect()) == ["t", "t", "u"]
+
+
 def test_csv_reader_by_header_name(spark, scratch_dir):
     path = os.path.join(scratch_dir, "stops.txt")
     with open(path, "w", encoding="utf-8") as fh:
